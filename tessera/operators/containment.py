@@ -173,13 +173,17 @@ def containment_join(
     plan: GridPlan | None = None,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salt: bool = True,
 ) -> DataFrame:
     """Every (box row, point row) pair with the point strictly inside.
 
     ``boxes`` holds normalised ``x1, y1, x2, y2`` plus any payload columns;
     ``points`` holds ``x`` and ``y`` plus payload.  Column names of the two
     sides must not clash.  Repeated rows on either side give repeated pairs.
-    Points with a NULL, NaN or infinite coordinate never match.
+    Points with a NULL, NaN or infinite coordinate never match.  ``salt``
+    must be off when ``points`` is a stream: hot cells cannot be counted
+    ahead of an unbounded input, so a large box side is then shuffled
+    without salting.
     """
     boxes = usable_boxes(boxes)
     if plan is None:
@@ -189,8 +193,10 @@ def containment_join(
     keys = [_LV, _CX, _CY]
     if plan.broadcast:
         joined = pts.join(F.broadcast(cells), keys, "inner")
-    else:
+    elif salt:
         pts, cells = _salted(pts, cells, rows_per_task, broadcast_rows)
         joined = pts.join(cells, keys + [_SALT], "inner").drop(_SALT)
+    else:
+        joined = pts.join(cells, keys, "inner")
     inside = contains("x1", "y1", "x2", "y2", x, y)
     return joined.where(inside).drop(*keys)

@@ -8,6 +8,8 @@ fragment) and the fragment, listing and diagnostic queries around it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from tessera.functions.geometry import DEFAULT_SPLIT
 from tessera.operators import quadtree, spatial
 from tessera.operators.containment import BOX, containment_join
 from tessera.session import read_table, run_folder
-from tessera.sources.readers import round_to_real
-from tessera.sources.writers import read_snapshot, write_lines, write_table
+from tessera.sources.readers import read_boxes, read_points, round_to_real
+from tessera.sources.writers import read_snapshot, write_csv, write_lines, write_table
 
 POINT_COLS = ("point_id", "longitude", "latitude")
 RECT_COLS = ("rect_id", "longitude1", "latitude1", "longitude2", "latitude2")
@@ -338,3 +340,34 @@ WITH {_VALID_BOXES_SQL}
 SELECT x1, y1, x2, y2, CAST(COUNT(DISTINCT (longitude, latitude)) AS DOUBLE) AS distinct_locations
 FROM pairs GROUP BY x1, y1, x2, y2
 """
+
+
+def points_per_rectangle_csv(spark: SparkSession, points_path: str, rects_path: str) -> DataFrame:
+    """Per-box strict-containment counts from two headerless CSV inputs.
+
+    Both files are read as untyped text and every field converted through
+    ``decimal(24,20)`` to double; empty fields, non-numbers (NaN included)
+    and magnitudes of 10,000 or more become NULL and take no part.
+    """
+    points = read_points(spark, points_path, precision="decimal")
+    rects = read_boxes(spark, rects_path, precision="decimal")
+    return count_points_in_rectangles(points, rects)
+
+
+def points_per_rectangle_batch(spark: SparkSession, pairs: list[tuple[str, str]], prefix: str) -> DataFrame:
+    """The CSV count for each (points file, rectangles file) pair, in order.
+
+    Pair ``i`` (from 0) writes a headerless CSV folder ``prefix + str(i)``
+    holding ``count_points`` alone, ascending, replacing any earlier folder.
+    Returns ``(pair_index, x1, y1, x2, y2, count_points)`` for all pairs,
+    read back from per-pair stored tables.
+    """
+    results = []
+    for i, (points_path, rects_path) in enumerate(pairs):
+        counts = points_per_rectangle_csv(spark, points_path, rects_path)
+        table = f"{prefix}{i}_table"
+        write_table(counts, table)
+        stored = read_snapshot(spark, table)
+        write_csv(stored.orderBy("count_points").select("count_points"), f"{prefix}{i}")
+        results.append(stored.select(F.lit(i).alias("pair_index"), *BOX, "count_points"))
+    return reduce(DataFrame.unionByName, results)
