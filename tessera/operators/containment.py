@@ -138,7 +138,7 @@ def point_cells(points: DataFrame, plan: GridPlan, x: str, y: str) -> DataFrame:
     return points.select("*", F.inline(F.array(*keys)))
 
 
-def _salted(point_keys: DataFrame, box_keys: DataFrame, rows_per_task: int, broadcast_rows: int):
+def _salted(point_keys: DataFrame, box_keys: DataFrame, rows_per_task: int, hot_rows: int = DEFAULT_BROADCAST_ROWS):
     """Spread hot cells over several join keys (shuffle strategy only)."""
     hot = (
         point_keys.groupBy(_LV, _CX, _CY)
@@ -146,7 +146,7 @@ def _salted(point_keys: DataFrame, box_keys: DataFrame, rows_per_task: int, broa
         .where(F.col("count") > rows_per_task)
         .select(_LV, _CX, _CY, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_n"))
     )
-    if hot.count() > broadcast_rows:
+    if hot.count() > hot_rows:
         # Too many hot cells to ship; leave them to adaptive skew handling.
         return point_keys.withColumn(_SALT, F.lit(0)), box_keys.withColumn(_SALT, F.lit(0))
     hot = F.broadcast(hot)
@@ -194,7 +194,7 @@ def containment_join(
     if plan.broadcast:
         joined = pts.join(F.broadcast(cells), keys, "inner")
     elif salt:
-        pts, cells = _salted(pts, cells, rows_per_task, broadcast_rows)
+        pts, cells = _salted(pts, cells, rows_per_task)
         joined = pts.join(cells, keys + [_SALT], "inner").drop(_SALT)
     else:
         joined = pts.join(cells, keys, "inner")

@@ -39,7 +39,7 @@ def sized_join(
         .where(F.col("count") > rows_per_task)
         .select(*on, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_n"))
     )
-    if hot.count() > broadcast_rows:
+    if hot.count() > DEFAULT_BROADCAST_ROWS:
         return large.join(small, on, how)
     hot = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])

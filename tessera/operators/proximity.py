@@ -102,7 +102,7 @@ def _join_cells(probe: DataFrame, target: DataFrame, broadcast_rows: int, rows_p
         .where(F.col("count") > rows_per_task)
         .select("_kx", "_ky", F.ceil(F.col("count") / rows_per_task).cast("int").alias("_n"))
     )
-    if hot.count() > broadcast_rows:
+    if hot.count() > DEFAULT_BROADCAST_ROWS:
         return probe.join(target, ["_kx", "_ky"], "inner")
     hot = F.broadcast(hot)
     salted_target = (

@@ -7,6 +7,9 @@ so writers refuse a target that holds any of the DataFrame's input files.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,11 @@ class OverwriteOwnInputError(ValueError):
 
 
 def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    """Comparable form of a path: local paths absolute, other URIs as given."""
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return os.path.abspath(unquote(parsed.path)).rstrip("/")
+    return path.rstrip("/")
 
 
 def guard_not_reading(df: DataFrame, target: str) -> None:

@@ -29,16 +29,22 @@ from tessera.operators import search
 from tessera.operators import spatial
 from tessera.operators.containment import BOX, containment_join, plan_grid, usable_boxes
 from tessera.plans import business, planar, ratings
-from tessera.session import read_table, run_folder, table_path
+from tessera.session import read_table, run_folder
 from tessera.sources.writers import read_snapshot, write_table
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream of the Parquet files of ``folder`` named ``<name>.parquet`` (or matching it)."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1, schema=None) -> DataFrame:
+    """Stream of the Parquet files of ``folder`` whose names start with ``name``.
+
+    Without ``schema`` it is taken from the files present when the stream is
+    defined.
+    """
+    pattern = f"{name}*.parquet"
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files)
         .parquet(folder)
     )
