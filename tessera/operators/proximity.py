@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import box_is_valid, is_number, planar_distance
 from tessera.operators.containment import BOX, containment_join
+from tessera.session import materialize
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_ROWS_PER_TASK = 200_000
@@ -136,6 +137,8 @@ def close_location_pairs(
     Locations must be finite.
     """
     size = radius * (1 + 1e-9)
+    left = materialize(left)
+    right = materialize(right) if right is not None else None
     a = _cells(left.select(F.col("x").alias("_ax"), F.col("y").alias("_ay"), F.col("w").alias("_aw"),
                            F.col("x"), F.col("y")), size)
     src = left if right is None else right

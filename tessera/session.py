@@ -44,3 +44,14 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan (or a
+    size check and a join), so it is not recomputed for each.  The reliable
+    checkpoint survives the loss of an executor.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

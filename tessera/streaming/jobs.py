@@ -28,7 +28,7 @@ from tessera.operators import ratings as rt
 from tessera.operators import search
 from tessera.operators import spatial
 from tessera.operators.containment import BOX, containment_join, plan_grid, usable_boxes
-from tessera.plans import business, planar, ratings
+from tessera.plans import business, planar
 from tessera.session import read_table, run_folder
 from tessera.sources.writers import read_snapshot, write_table
 
@@ -154,7 +154,9 @@ def close_pairs_stream(points: DataFrame, envelopes: DataFrame, folder: str, che
         earlier = _read_batches(spark, f"{folder}/locations", loc_schema).where(F.col("batch") < batch_id)
         earlier = earlier.select("x", "y", "w")
         within = px.count_close_pairs(new, radius=radius).first()["close_pairs"]
-        across_pairs = px.close_location_pairs(new, earlier, radius=radius)
+        # Earlier batches grow without bound and the new batch is small, so the
+        # earlier locations probe and the new batch is the (broadcast) target.
+        across_pairs = px.close_location_pairs(earlier, new, radius=radius)
         across = across_pairs.agg(F.sum(F.col("aw") * F.col("bw")).alias("s")).first()["s"] or 0
         new.write.mode("overwrite").parquet(_batch_path(f"{folder}/locations", batch_id))
         spark.createDataFrame([(int(within) + int(across),)], "added long").write.mode("overwrite").parquet(
@@ -251,5 +253,4 @@ __all__ = [
     "rating_lines_stream",
     "close_pairs_stream",
     "points_per_rectangle_stream",
-    "ratings",
 ]

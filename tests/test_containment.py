@@ -4,7 +4,6 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tessera.operators.containment import containment_join, plan_grid, usable_boxes
 from tessera.operators.spatial import count_points_per_box, sort_by_count
