@@ -371,3 +371,14 @@ def points_per_rectangle_batch(spark: SparkSession, pairs: list[tuple[str, str]]
         write_csv(stored.orderBy("count_points").select("count_points"), f"{prefix}{i}")
         results.append(stored.select(F.lit(i).alias("pair_index"), *BOX, "count_points"))
     return reduce(DataFrame.unionByName, results)
+
+WRITE_SPATIAL_FRAGMENTS_SQL = f"""
+WITH names AS (SELECT * FROM (VALUES ('pointsFragment', 1), ('pointsFragment', 2), ('pointsFragment', 3),
+                                     ('pointsFragment', 4), ('rectFragment', 1), ('rectFragment', 2),
+                                     ('rectFragment', 3), ('rectFragment', 4)) t(prefix, quadrant)),
+p AS (SELECT quadrant, COUNT(*) AS n FROM ({FRAGMENT_POINTS_SQL}) GROUP BY quadrant),
+r AS (SELECT quadrant, COUNT(*) AS n FROM ({FRAGMENT_RECTS_SQL}) GROUP BY quadrant)
+SELECT names.prefix || CAST(names.quadrant AS VARCHAR) AS table_name,
+       CAST(COALESCE(CASE WHEN names.prefix = 'pointsFragment' THEN p.n ELSE r.n END, 0) AS BIGINT) AS row_count
+FROM names LEFT JOIN p ON names.quadrant = p.quadrant LEFT JOIN r ON names.quadrant = r.quadrant
+"""

@@ -104,3 +104,13 @@ def read_business_records(spark: SparkSession, path: str | list[str], *, wrapped
         df = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
         return df.select(F.inline("BusinessRecords"))
     return spark.read.schema(BUSINESS_SCHEMA).option("mode", "FAILFAST").json(path)
+
+
+def read_rating_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Raw ``userid::movieid::rating::time`` text files as a ``line`` column.
+
+    Lines are split on ``\\n`` only, so a carriage return before it stays in
+    the line (the parser removes one); parse the result with
+    :func:`tessera.operators.ratings.parse_lines`.
+    """
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

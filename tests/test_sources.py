@@ -70,3 +70,16 @@ def test_sorted_lines_concatenate_in_order(spark, scratch_dir):
             with open(os.path.join(out, name)) as f:
                 text += f.read().split()
     assert text == ["1", "2", "2", "3", "4", "5"]
+
+
+def test_rating_text_files_parse_like_the_table(spark, scratch_dir):
+    from conftest import bag, data_dir
+    from tessera.operators import ratings as rt
+
+    table = spark.read.parquet(os.path.join(data_dir(), "rating_lines.parquet"))
+    keep = table.where(~table.line.contains("\n"))
+    out = os.path.join(scratch_dir, "lines")
+    keep.write.option("lineSep", "\n").text(out)
+    from_file = rt.good_ratings(rt.parse_lines(readers.read_rating_text(spark, out))).collect()
+    from_table = rt.good_ratings(rt.parse_lines(keep)).collect()
+    assert bag(from_file) == bag(from_table) and from_file
