@@ -174,13 +174,16 @@ def containment_join(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt: bool = True,
+    on: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every (box row, point row) pair with the point strictly inside.
 
     ``boxes`` holds normalised ``x1, y1, x2, y2`` plus any payload columns;
     ``points`` holds ``x`` and ``y`` plus payload.  Column names of the two
     sides must not clash.  Repeated rows on either side give repeated pairs.
-    Points with a NULL, NaN or infinite coordinate never match.  ``salt``
+    Points with a NULL, NaN or infinite coordinate never match.  ``on``
+    names extra columns present on both sides that must be equal (a
+    fragment number, say); they join as equi-keys next to the cell.  ``salt``
     must be off when ``points`` is a stream: hot cells cannot be counted
     ahead of an unbounded input, so a large box side is then shuffled
     without salting.
@@ -190,7 +193,7 @@ def containment_join(
         plan = plan_grid(boxes, broadcast_rows=broadcast_rows)
     pts = point_cells(points.where(is_finite(x) & is_finite(y)), plan, x, y)
     cells = explode_box_cells(boxes, plan)
-    keys = [_LV, _CX, _CY]
+    keys = [_LV, _CX, _CY, *on]
     if plan.broadcast:
         joined = pts.join(F.broadcast(cells), keys, "inner")
     elif salt:
@@ -199,4 +202,4 @@ def containment_join(
     else:
         joined = pts.join(cells, keys, "inner")
     inside = contains("x1", "y1", "x2", "y2", x, y)
-    return joined.where(inside).drop(*keys)
+    return joined.where(inside).drop(_LV, _CX, _CY)

@@ -87,14 +87,15 @@ def quadrant_partial_counts(points: DataFrame, rects: DataFrame, split=DEFAULT_S
     """Per (quadrant, box) counts of the quadrant's points in the quadrant's boxes.
 
     Points are in one quadrant, so summing the partial counts over quadrants
-    gives :func:`count_points_per_box` exactly; the quadrant is simply an
-    extra equi-join key next to the grid cell.
+    gives :func:`count_points_per_box` exactly; the quadrant is an extra
+    equi-join key next to the grid cell, so points only meet the boxes of
+    their own quadrant.
     """
-    pq = point_quadrants(points, split).select("longitude", "latitude", F.col("quadrant").alias("_pq"))
-    rq = rect_quadrants(rects, split).select(F.col("quadrant").alias("_rq"), *normalised_box_columns(*GEO_CORNERS))
-    weighted = rq.groupBy("_rq", *BOX).agg(F.count(F.lit(1)).alias("_k"))
-    pairs = containment_join(pq, weighted, x="longitude", y="latitude").where(F.col("_pq") == F.col("_rq"))
-    return pairs.groupBy(F.col("_rq").alias("quadrant"), *BOX).agg(F.sum("_k").cast("long").alias("count_points"))
+    pq = point_quadrants(points, split).select("longitude", "latitude", "quadrant")
+    rq = rect_quadrants(rects, split).select("quadrant", *normalised_box_columns(*GEO_CORNERS))
+    weighted = rq.groupBy("quadrant", *BOX).agg(F.count(F.lit(1)).alias("_k"))
+    pairs = containment_join(pq, weighted, x="longitude", y="latitude", on=("quadrant",))
+    return pairs.groupBy("quadrant", *BOX).agg(F.sum("_k").cast("long").alias("count_points"))
 
 
 def merge_partial_counts(partials: DataFrame) -> DataFrame:

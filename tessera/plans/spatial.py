@@ -154,21 +154,17 @@ def points_per_rectangle_quadrants(spark: SparkSession, folder: str, split=DEFAU
     """
     out = run_folder(spark, "points_per_rectangle_quadrants")
     store_spatial_fragments(_points(spark, folder), _rects(spark, folder), out, split).collect()
-    pts = None
-    rcs = None
-    for q in range(1, 5):
-        p = read_snapshot(spark, f"{out}/pointsFragment{q}").withColumn("_pq", F.lit(q))
-        r = read_snapshot(spark, f"{out}/rectFragment{q}").withColumn("_rq", F.lit(q))
-        pts = p if pts is None else pts.unionByName(p)
-        rcs = r if rcs is None else rcs.unionByName(r)
-    boxes = spatial.boxes_from_corners(rcs, keep=("_rq",))
-    weighted = boxes.groupBy("_rq", *BOX).agg(F.count(F.lit(1)).alias("_k"))
-    pairs = containment_join(pts.select("longitude", "latitude", "_pq"), weighted, x="longitude", y="latitude")
-    partial = (
-        pairs.where(F.col("_pq") == F.col("_rq"))
-        .groupBy("_rq", *BOX)
-        .agg(F.sum("_k").alias("count_points"))
-    )
+    pts = reduce(DataFrame.unionByName, [
+        read_snapshot(spark, f"{out}/pointsFragment{q}").withColumn("quadrant", F.lit(q)) for q in range(1, 5)
+    ])
+    rcs = reduce(DataFrame.unionByName, [
+        read_snapshot(spark, f"{out}/rectFragment{q}").withColumn("quadrant", F.lit(q)) for q in range(1, 5)
+    ])
+    boxes = spatial.boxes_from_corners(rcs, keep=("quadrant",))
+    weighted = boxes.groupBy("quadrant", *BOX).agg(F.count(F.lit(1)).alias("_k"))
+    pairs = containment_join(pts.select("longitude", "latitude", "quadrant"), weighted,
+                             x="longitude", y="latitude", on=("quadrant",))
+    partial = pairs.groupBy("quadrant", *BOX).agg(F.sum("_k").alias("count_points"))
     counts = spatial.merge_partial_counts(partial)
     return publish_counts(counts, f"{out}/counts", f"{out}/counts_text")
 
