@@ -83,15 +83,21 @@ def _digit(depth: Column) -> Column:
     return value.cast("string")
 
 
-def _over_cells(indexed: DataFrame, depths: list[int], parent: DataFrame | None, capacity: int) -> DataFrame:
-    """Cells (depth, cx, cy) over capacity among points under an over parent."""
+def _over_cells(
+    indexed: DataFrame, depths: list[int], parent: DataFrame | None, parent_rows: int, capacity: int
+) -> DataFrame:
+    """Cells (depth, cx, cy) over capacity among points under an over parent.
+
+    ``parent_rows`` is the size of ``parent``, already counted by the pass
+    that found it, so it decides the broadcast without another job.
+    """
     active = indexed
     if parent is not None:
         d0 = depths[0] - 1
         pcx, pcy = _cell(d0)
         keyed = indexed.withColumn("_pcx", pcx).withColumn("_pcy", pcy)
         right = parent.select(F.col("cx").alias("_pcx"), F.col("cy").alias("_pcy"))
-        if parent.count() <= _BROADCAST_ROWS:
+        if parent_rows <= _BROADCAST_ROWS:
             right = F.broadcast(right)
         active = keyed.join(right, ["_pcx", "_pcy"], "left_semi")
     cells = F.array(*[F.struct(F.lit(d).alias("depth"), _cell(d)[0].alias("cx"), _cell(d)[1].alias("cy")) for d in depths])
@@ -119,15 +125,18 @@ def quadtree_cells(
         raise ValueError(f"max_depth must be within 0..{_BITS}")
     indexed = with_deep_index(points.where(is_number(x) & is_number(y)).select(id_col, x, y), x, y)
     over_by_depth: dict[int, DataFrame] = {}
+    over_sizes: dict[int, int] = {}
     parent = None
     depth = 0
     while depth < max_depth:
         block = list(range(depth, min(depth + depths_per_pass, max_depth)))
-        over = _over_cells(indexed, block, parent, capacity).checkpoint()
+        parent_rows = over_sizes[depth - 1] if parent is not None else 0
+        over = _over_cells(indexed, block, parent, parent_rows, capacity).checkpoint()
         found = {r["depth"]: r["n"] for r in over.groupBy("depth").agg(F.count(F.lit(1)).alias("n")).collect()}
         for d in block:
             if found.get(d):
                 over_by_depth[d] = over.where(F.col("depth") == d).select("cx", "cy")
+                over_sizes[d] = found[d]
         last = block[-1]
         if not found.get(last):
             break
@@ -140,7 +149,7 @@ def quadtree_cells(
         cx, cy = _cell(d)
         flag = f"_o{d}"
         right = cells.select(F.col("cx").alias("_jx"), F.col("cy").alias("_jy"), F.lit(1).alias(flag))
-        if cells.count() <= _BROADCAST_ROWS:
+        if over_sizes[d] <= _BROADCAST_ROWS:
             right = F.broadcast(right)
         result = (
             result.withColumn("_jx", cx).withColumn("_jy", cy)
