@@ -28,6 +28,7 @@ from tessera.session import materialize
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_ROWS_PER_TASK = 200_000
+REPEAT_CHUNK = 10_000
 ENVELOPE_CORNERS = ("column_1", "column_2", "column_3", "column_4")
 
 # Forward neighbours: with the own cell (ordered pairs only) they meet every
@@ -79,6 +80,26 @@ def contained_locations(points: DataFrame, envelopes: DataFrame, *, per_envelope
     return pairs.groupBy("x", "y").agg(F.first("w").alias("w"))
 
 
+def repeat_rows(df: DataFrame, times: Column, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row of ``df`` repeated ``times`` times (a long; zero or less drops it).
+
+    Copies are generated in two explodes, first chunks of at most ``chunk``
+    copies and then the copies of each chunk, so no generated array grows
+    with the multiplicity of a heavily repeated row.
+    """
+    n = times.cast("long")
+    size = F.lit(chunk).cast("long")
+    n_chunks = F.floor((F.col("_rep_n") + size - 1) / size).cast("long")
+    in_chunk = F.least(size, F.col("_rep_n") - F.col("_rep_c") * size)
+    return (
+        df.withColumn("_rep_n", n)
+        .where(F.col("_rep_n") > 0)
+        .withColumn("_rep_c", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
+        .withColumn("_rep_i", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
+        .drop("_rep_n", "_rep_c", "_rep_i")
+    )
+
+
 def _cells(df: DataFrame, size: float) -> DataFrame:
     return df.withColumn("_cx", F.floor(F.col("x") / F.lit(size))).withColumn("_cy", F.floor(F.col("y") / F.lit(size)))
 
@@ -183,8 +204,30 @@ def list_close_pairs(weighted: DataFrame, *, radius: float = 2.0, **options) ->
         F.struct(F.col("ax").alias("a1"), F.col("ay").alias("b1"), F.col("bx").alias("a2"), F.col("by").alias("b2")),
         F.struct(F.col("bx").alias("a1"), F.col("by").alias("b1"), F.col("ax").alias("a2"), F.col("ay").alias("b2")),
     )
-    copies = F.sequence(F.lit(1), (F.col("aw") * F.col("bw")).cast("int"))
-    return pairs.select(F.explode(copies).alias("_i"), both.alias("_p")).select(F.inline("_p"))
+    copies = F.col("aw").cast("long") * F.col("bw").cast("long")
+    return repeat_rows(pairs.select(copies.alias("_copies"), both.alias("_p")), F.col("_copies")).select(
+        F.inline("_p")
+    )
+
+
+def count_close_pairs_by_radius(weighted: DataFrame, radii, **options) -> DataFrame:
+    """``(radius, close_pairs)``: unordered pairs with ``0 < d < radius``, per radius.
+
+    One pair search at the largest radius serves every radius: each found
+    pair adds its weight product to the counts of the radii beyond its
+    distance, all in a single aggregation.
+    """
+    wanted = sorted({float(r) for r in radii})
+    if not wanted or wanted[0] <= 0:
+        raise ValueError("radii must be positive")
+    pairs = close_location_pairs(weighted, radius=wanted[-1], **options)
+    d = planar_distance("ax", "ay", "bx", "by")
+    w = F.col("aw").cast("long") * F.col("bw").cast("long")
+    sums = [F.coalesce(F.sum(F.when(d < F.lit(r), w)), F.lit(0)).cast("long").alias(f"_r{i}")
+            for i, r in enumerate(wanted)]
+    rows = F.array(*[F.struct(F.lit(r).alias("radius"), F.col(f"_r{i}").alias("close_pairs"))
+                     for i, r in enumerate(wanted)])
+    return pairs.agg(*sums).select(F.inline(rows))
 
 
 def estimate_close_pairs(elements: DataFrame, *, fraction: float = 0.1, seed: int = 17, radius: float = 2.0,

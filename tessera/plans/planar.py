@@ -19,6 +19,7 @@ from tessera.sources.writers import read_snapshot, write_table
 POINT_THRESHOLD = 500.0
 ENVELOPE_THRESHOLD = 900.0
 RADIUS = 2.0
+SWEEP_RADII = (0.5, 1.0, 2.0, 4.0)
 POINT_COLS = ["x", "y"]
 ENVELOPE_COLS = list(px.ENVELOPE_CORNERS)
 
@@ -77,7 +78,7 @@ def points_in_envelopes_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Stored point rows inside at least one envelope, each row once."""
     points, envelopes = _stored(spark, folder)
     weighted = px.contained_locations(points, envelopes, per_envelope=False)
-    return weighted.select("x", "y", F.explode(F.sequence(F.lit(1), F.col("w").cast("int"))).alias("_i")).drop("_i")
+    return px.repeat_rows(weighted, F.col("w")).select("x", "y")
 
 
 def close_pair_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +106,16 @@ def close_pairs_all_points(spark: SparkSession, folder: str) -> DataFrame:
     return px.count_close_pairs(px.locations(finite), radius=RADIUS)
 
 
+def close_pairs_radius_sweep(spark: SparkSession, folder: str, radii=SWEEP_RADII) -> DataFrame:
+    """Close-pair counts of contained points for several radii from one pair search.
+
+    Shows how the count of :func:`close_pairs_in_envelopes` grows with the
+    radius without rerunning the job once per radius.
+    """
+    points, envelopes = _stored(spark, folder)
+    return px.count_close_pairs_by_radius(px.contained_locations(points, envelopes, per_envelope=True), radii)
+
+
 def approx_close_pairs_in_envelopes(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
     """Sample-based estimate of :func:`close_pairs_in_envelopes`."""
     points, envelopes = _stored(spark, folder)
@@ -153,3 +164,13 @@ WITH n AS (SELECT row_number() OVER () AS id, x, y FROM plane_points
            WHERE x > 500 AND y > 500 AND NOT isnan(x) AND NOT isnan(y))
 SELECT CAST(COUNT(*) / 2 AS BIGINT) AS close_pairs FROM ({_PAIRS_SQL.format(src="n")})
 """
+CLOSE_PAIRS_RADIUS_SWEEP_SQL = f"""
+WITH {_CONTAINED_SQL}, n AS (SELECT row_number() OVER () AS id, x, y FROM c),
+  d AS (SELECT sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS dist
+        FROM n a JOIN n b
+          ON a.id < b.id AND b.x > a.x - 4 AND b.x < a.x + 4 AND b.y > a.y - 4 AND b.y < a.y + 4),
+  r AS (SELECT CAST(radius AS DOUBLE) AS radius FROM (VALUES (0.5), (1.0), (2.0), (4.0)) v(radius))
+SELECT r.radius, CAST(COUNT(d.dist) AS BIGINT) AS close_pairs
+FROM r LEFT JOIN d ON d.dist > 0 AND d.dist < r.radius
+GROUP BY r.radius
+"""

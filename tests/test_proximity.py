@@ -75,3 +75,18 @@ def test_estimate_is_exact_with_full_sample(spark):
     est = px.estimate_close_pairs(df, fraction=1.0).first()
     assert est.close_pairs_estimate == _brute_count(elements)
     assert est.sampled_elements == len(elements)
+
+
+def test_repeat_rows_in_small_chunks(spark):
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 3), ("d", 7), ("e", None), ("f", -2)], "k string, n long")
+    got = Counter(r.k for r in px.repeat_rows(df, df.n, chunk=3).collect())
+    assert got == Counter({"b": 1, "c": 3, "d": 7})
+
+
+def test_radius_sweep_equals_brute_force_per_radius(spark):
+    elements = [(0.0, 0.0), (0.0, 0.0), (0.4, 0.0), (1.0, 0.0), (2.0, 0.0), (3.5, 0.0), (5.0, 5.0), (5.9, 5.9)]
+    w = _weighted(spark, elements)
+    got = {r.radius: r.close_pairs for r in px.count_close_pairs_by_radius(w, [4.0, 0.5, 1.0, 2.0]).collect()}
+    assert got == {r: _brute_count(elements, r) for r in (0.5, 1.0, 2.0, 4.0)}
+    listed = px.list_close_pairs(w, radius=1.0).count()
+    assert listed == 2 * _brute_count(elements, 1.0)
