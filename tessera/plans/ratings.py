@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.operators import fragments as frag
 from tessera.operators import ratings as rt
@@ -283,6 +284,69 @@ def audit_reconstruction(spark: SparkSession, folder: str) -> DataFrame:
     return audit_reconstruction_of(_ratings(spark, folder))
 
 
+def store_all_fragments(source: DataFrame, folder: str) -> None:
+    """Store B1 and B3 (one table each, partitioned by fragment) and the three B2 tables."""
+    src = source.select(*COLS)
+    for scheme in (frag.B1, frag.B3):
+        store_row_fragments(src, scheme, f"{folder}/{scheme.name}")
+    store_hybrid_fragments(src, frag.B2, f"{folder}/B2")
+
+
+def audit_fragment_store(source: DataFrame, folder: str) -> DataFrame:
+    """Audit the fragments stored under ``folder`` against ``source``, per scheme.
+
+    Reads what :func:`store_all_fragments` wrote, so a lost partition or a
+    faulty write shows here, where audits of freshly split rows cannot see
+    it.  Returns ``(scheme, missing_rows, overlapping_rows, lost_rows,
+    spurious_rows, reconstructs)``: source rows (repeats counted) no
+    fragment holds, distinct rows held twice by fragments of the same
+    columns, and distinct rows lost or invented by the scheme's rebuild.
+    """
+    spark = source.sparkSession
+    src = source.select(*COLS)
+    tagged = StructType([StructField("fragment", StringType())] + [src.schema[c] for c in COLS])
+    out = []
+    for scheme in (frag.B1, frag.B3):
+        stored = read_snapshot(spark, f"{folder}/{scheme.name}", schema=tagged)
+        missing = frag.missing_rows(src, {tuple(COLS): stored.select(*COLS)})
+        overlap = frag.overlapping_rows(stored, COLS)
+        rebuilt = frag.reconstruction_counts_union(src.distinct(), frag.rebuild_union(stored))
+        out.append((scheme.name, missing, overlap, rebuilt))
+    held = {
+        f.name: read_snapshot(spark, f"{folder}/B2/{f.name}", schema=StructType([src.schema[c] for c in f.columns]))
+        for f in frag.B2.fragments
+    }
+    users, values = held["f2"], held["f1"].unionByName(held["f3"])
+    missing = frag.missing_rows(src, {("userid", "movieid"): users, ("movieid", "rating"): values})
+    same_columns = held["f1"].withColumn("fragment", F.lit("f1")).unionByName(
+        held["f3"].withColumn("fragment", F.lit("f3"))
+    )
+    overlap = frag.overlapping_rows(same_columns, ["movieid", "rating"])
+    rebuilt = frag.reconstruction_counts_join(src, users, values, ["movieid"])
+    out.append(("B2", missing, overlap, rebuilt))
+    one = [F.lit(1).alias("_one")]
+    rows = []
+    for name, missing, overlap, rebuilt in out:
+        row = (
+            missing.select("*", *one)
+            .join(overlap.select("*", *one), "_one")
+            .join(rebuilt.select(F.col("missing_rows").alias("lost_rows"), "spurious_rows", *one), "_one")
+        )
+        rows.append(row.select(F.lit(name).alias("scheme"), "missing_rows", "overlapping_rows", "lost_rows",
+                               "spurious_rows"))
+    return reduce(DataFrame.unionByName, rows).withColumn(
+        "reconstructs", (F.col("lost_rows") == 0) & (F.col("spurious_rows") == 0)
+    )
+
+
+def audit_stored_fragments(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness, disjointness and reconstruction of the stored fragments."""
+    out = run_folder(spark, "stored_fragment_audit")
+    source = _ratings(spark, folder)
+    store_all_fragments(source, out)
+    return audit_fragment_store(source, out)
+
+
 def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings breaking the half-star scale or missing a value or time."""
     return rt.validate(_ratings(spark, folder))
@@ -476,6 +540,11 @@ c AS (
 SELECT scheme, CAST(m AS BIGINT) AS missing_rows, CAST(sp AS BIGINT) AS spurious_rows,
        (m = 0 AND sp = 0) AS reconstructs FROM c
 """
+AUDIT_STORED_FRAGMENTS_SQL = f"""
+SELECT scheme, c.missing_rows, d.overlapping_rows, r.missing_rows AS lost_rows, r.spurious_rows, r.reconstructs
+FROM ({AUDIT_COMPLETENESS_SQL}) c JOIN ({AUDIT_DISJOINTNESS_SQL}) d USING (scheme)
+     JOIN ({AUDIT_RECONSTRUCTION_SQL}) r USING (scheme)
+"""
 DUPLICATE_RATINGS_SQL = """
 SELECT userid, movieid, rating, rated_ts, CAST(COUNT(*) AS BIGINT) AS copies
 FROM movie_ratings GROUP BY userid, movieid, rating, rated_ts HAVING COUNT(*) > 1

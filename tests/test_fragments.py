@@ -80,3 +80,16 @@ def test_fragment_sizes_include_empty_fragments(spark):
     assert sizes[("B3", "f1")] == (2, 1)
     assert sizes[("B3", "f3")] == (0, 0)
     assert sizes[("B2", "f2")] == (2, 1)
+
+
+def test_stored_audit_sees_a_lost_partition(spark, scratch_dir):
+    df = _df(spark, [(1, 1, 1.0), (1, 2, 3.5), (1, 3, 4.5), (2, 3, 4.5), (1, 3, 4.5), (3, 5, None)])
+    plans.store_all_fragments(df, f"{scratch_dir}/good")
+    good = {r.scheme: r for r in plans.audit_fragment_store(df, f"{scratch_dir}/good").collect()}
+    assert good["B3"].missing_rows == 1 and good["B3"].reconstructs is False  # the NULL rating
+    plans.store_all_fragments(df, f"{scratch_dir}/bad")
+    b3 = spark.read.parquet(f"{scratch_dir}/good/B3").where("fragment <> 'f3'")
+    b3.write.mode("overwrite").partitionBy("fragment").parquet(f"{scratch_dir}/bad/B3")
+    bad = {r.scheme: r for r in plans.audit_fragment_store(df, f"{scratch_dir}/bad").collect()}
+    assert bad["B3"].missing_rows == 1 + 3 and bad["B3"].lost_rows == 1 + 2
+    assert bad["B1"] == good["B1"] and bad["B2"] == good["B2"]
