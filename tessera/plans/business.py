@@ -34,6 +34,23 @@ def load_business_records(spark: SparkSession, paths: str | list[str]) -> DataFr
     return read_business_records(spark, paths, wrapped=True)
 
 
+def load_business_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed business rows from JSON Lines, one document per line (splits for large files)."""
+    return read_business_records(spark, paths, wrapped=False)
+
+
+def business_by_city_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The Phoenix city search straight from JSON Lines business documents."""
+    out = run_folder(spark, "business_by_city_json_lines")
+    return city_search(load_business_json_lines(spark, paths), CITY, MIN_REVIEWS, f"{out}/lines")
+
+
+def business_by_location_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The category and distance-ring search straight from JSON Lines business documents."""
+    out = run_folder(spark, "business_by_location_json_lines")
+    return location_search(load_business_json_lines(spark, paths), CATEGORIES, LOCATION, *RING, f"{out}/names")
+
+
 def city_search(records: DataFrame, city: str, min_reviews: int, out_path: str) -> DataFrame:
     """Write the city-search lines as text (replacing old output) and return them.
 

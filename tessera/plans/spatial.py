@@ -17,7 +17,14 @@ from tessera.functions.geometry import DEFAULT_SPLIT
 from tessera.operators import quadtree, spatial
 from tessera.operators.containment import BOX, containment_join
 from tessera.session import read_table, run_folder
-from tessera.sources.readers import read_boxes, read_points, round_to_real
+from tessera.sources.readers import (
+    GEO_POINT_SCHEMA,
+    GEO_RECT_SCHEMA,
+    read_boxes,
+    read_json_lines,
+    read_points,
+    round_to_real,
+)
 from tessera.sources.writers import read_snapshot, write_csv, write_lines, write_table
 
 POINT_COLS = ("point_id", "longitude", "latitude")
@@ -350,6 +357,21 @@ def points_per_rectangle_csv(spark: SparkSession, points_path: str, rects_path:
     return count_points_in_rectangles(points, rects)
 
 
+def points_per_rectangle_json_lines(spark: SparkSession, points_path: str, rects_path: str) -> DataFrame:
+    """:func:`points_per_rectangle` over JSON Lines inputs, stored and ascending.
+
+    Points are ``{"point_id", "longitude", "latitude"}`` objects and
+    rectangles ``{"rect_id", "longitude1", "latitude1", "longitude2",
+    "latitude2"}`` objects, one per line, so both inputs split into many
+    tasks however large the files are.
+    """
+    out = run_folder(spark, "points_per_rectangle_json_lines")
+    points = read_json_lines(spark, points_path, GEO_POINT_SCHEMA)
+    rects = read_json_lines(spark, rects_path, GEO_RECT_SCHEMA)
+    counts = count_points_in_rectangles(points, rects)
+    return publish_counts(counts, f"{out}/counts", f"{out}/counts_text")
+
+
 def points_per_rectangle_batch(spark: SparkSession, pairs: list[tuple[str, str]], prefix: str) -> DataFrame:
     """The CSV count for each (points file, rectangles file) pair, in order.
 

@@ -7,6 +7,8 @@
   ``double`` reads doubles directly.
 * Headerless CSV with inferred types and positional names.
 * Business documents wrapped as ``{"BusinessRecords": [...]}`` JSON files.
+* JSON Lines (one object per line) for points, rectangles and business
+  documents; unlike a wrapped file, large inputs split over many tasks.
 
 Readers run in ``FAILFAST`` mode where the format allows, so malformed input
 fails the job instead of being dropped silently.
@@ -80,6 +82,38 @@ def read_boxes(spark: SparkSession, path: str, *, precision: str = "double",
     return raw.select(*[coordinate(F.col(n), precision).alias(n) for n in names])
 
 
+GEO_POINT_SCHEMA = T.StructType(
+    [
+        T.StructField("point_id", T.LongType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("latitude", T.DoubleType()),
+    ]
+)
+
+GEO_RECT_SCHEMA = T.StructType(
+    [
+        T.StructField("rect_id", T.LongType()),
+        T.StructField("longitude1", T.DoubleType()),
+        T.StructField("latitude1", T.DoubleType()),
+        T.StructField("longitude2", T.DoubleType()),
+        T.StructField("latitude2", T.DoubleType()),
+    ]
+)
+
+
+def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """JSON Lines with a fixed schema; a missing field is NULL, a malformed line fails the job.
+
+    ``NaN`` and ``Infinity`` number tokens are accepted.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("mode", "FAILFAST")
+        .option("allowNonNumericNumbers", "true")
+        .json(path)
+    )
+
+
 def read_csv_inferred(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Headerless CSV with types inferred from the data, named by position."""
     df = (
