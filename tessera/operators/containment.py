@@ -150,7 +150,10 @@ def _salted(point_keys: DataFrame, box_keys: DataFrame, rows_per_task: int, hot_
         # Too many hot cells to ship; leave them to adaptive skew handling.
         return point_keys.withColumn(_SALT, F.lit(0)), box_keys.withColumn(_SALT, F.lit(0))
     hot = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in point_keys.columns])
+    # Salt by row position, not row contents, so identical repeated points
+    # still spread over the sub-keys.  The position is stable when a lost
+    # task is recomputed from the same input.
+    row_hash = F.xxhash64(F.monotonically_increasing_id())
     pk = (
         point_keys.join(hot, [_LV, _CX, _CY], "left")
         .withColumn(_SALT, F.when(F.col("_n").isNull(), 0).otherwise(F.pmod(row_hash, F.col("_n"))).cast("int"))

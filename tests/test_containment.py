@@ -92,3 +92,16 @@ def test_grid_equals_brute_force_on_both_strategies(spark, points, boxes, cell):
     # Shuffle strategy with every cell salted.
     assert _pairs(spark, pts, bxs, broadcast_rows=0, rows_per_task=1) == expected
     assert _pairs(spark, pts, bxs, broadcast_rows=0, rows_per_task=1, salt=False) == expected
+
+
+def test_repeated_points_in_a_hot_cell_spread_over_salts(spark):
+    from tessera.operators.containment import _salted, explode_box_cells, point_cells
+
+    pts = [(i, 1.5, 1.5) for i in range(40)] + [(100, 3.5, 3.5)]
+    bxs = [(1, 1.0, 1.0, 2.0, 2.0), (2, 0.0, 0.0, 4.0, 4.0)]
+    assert _pairs(spark, pts, bxs, broadcast_rows=0, rows_per_task=4) == _brute(pts, bxs)
+    bdf = usable_boxes(spark.createDataFrame(bxs, BOX_SCHEMA))
+    plan = plan_grid(bdf, base_cell=1.0)
+    same_place = spark.createDataFrame([(1.5, 1.5)] * 40, "x double, y double")
+    keyed, _ = _salted(point_cells(same_place, plan, "x", "y"), explode_box_cells(bdf, plan), 4)
+    assert keyed.select("_salt").distinct().count() > 1
