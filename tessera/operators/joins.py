@@ -42,7 +42,8 @@ def sized_join(
     if hot.count() > DEFAULT_BROADCAST_ROWS:
         return large.join(small, on, how)
     hot = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    # Salt by row position so repeated identical rows of a hot key still spread.
+    row_hash = F.xxhash64(F.monotonically_increasing_id())
     salted_large = (
         large.join(hot, on, "left")
         .withColumn("_salt", F.when(F.col("_n").isNull(), 0).otherwise(F.pmod(row_hash, F.col("_n"))).cast("int"))
