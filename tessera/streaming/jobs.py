@@ -19,6 +19,7 @@ unless a trigger is given, and returns the stored result.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All committed batch folders of ``root`` (empty with ``schema`` if none)."""
     try:
         return spark.read.schema(schema).parquet(root)
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
