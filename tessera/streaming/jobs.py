@@ -133,6 +133,17 @@ def rating_lines_stream(lines: DataFrame, folder: str, checkpoint: str, *, trigg
     return _read_batches(spark, f"{folder}/ratings", schema).select(*rt.RATING_ROW)
 
 
+# Stored locations are partitioned by square tiles this many radii wide, so
+# a batch reads only the tiles around its own points.
+TILE_RADII = 64
+# Above this many tiles to read, a batch scans all earlier locations instead.
+MAX_PRUNED_TILES = 10_000
+
+
+def _tile(x: str, y: str, side: float):
+    return F.concat_ws("_", F.floor(F.col(x) / side).cast("string"), F.floor(F.col(y) / side).cast("string"))
+
+
 def close_pairs_stream(points: DataFrame, envelopes: DataFrame, folder: str, checkpoint: str, *,
                        threshold: float = planar.POINT_THRESHOLD, radius: float = planar.RADIUS,
                        trigger: dict | None = None) -> DataFrame:
@@ -144,9 +155,15 @@ def close_pairs_stream(points: DataFrame, envelopes: DataFrame, folder: str, che
     A replayed batch recomputes the same values against the same earlier
     batches and overwrites its own folders, so no pair is lost or counted
     twice.  The current count is the sum of the stored per-batch additions.
+
+    Locations are stored partitioned by tiles ``TILE_RADII`` radii wide.  A
+    close pair lies in one tile or in two neighbouring ones, so a batch reads
+    earlier locations only from its own tiles and their neighbours; the scan
+    is pruned by partition and does not grow with the whole history.
     """
     spark = points.sparkSession
-    loc_schema = "x double, y double, w long, batch int"
+    side = radius * TILE_RADII
+    loc_schema = "x double, y double, w long, batch int, tile string"
     add_schema = "added long, batch int"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -154,14 +171,29 @@ def close_pairs_stream(points: DataFrame, envelopes: DataFrame, folder: str, che
         new = px.contained_locations(kept, envelopes, per_envelope=True).select(
             "x", "y", F.col("w").cast("long").alias("w")
         ).persist()
+        offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                            for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+        around = (
+            new.select(F.floor(F.col("x") / side).alias("tx"), F.floor(F.col("y") / side).alias("ty"))
+            .distinct()
+            .select("tx", "ty", F.inline(offsets))
+            .select(F.concat_ws("_", (F.col("tx") + F.col("dx")).cast("string"),
+                                (F.col("ty") + F.col("dy")).cast("string")).alias("tile"))
+            .distinct()
+        )
         earlier = _read_batches(spark, f"{folder}/locations", loc_schema).where(F.col("batch") < batch_id)
+        if around.count() <= MAX_PRUNED_TILES:
+            earlier = earlier.where(F.col("tile").isin([r["tile"] for r in around.collect()]))
         earlier = earlier.select("x", "y", "w")
         within = px.count_close_pairs(new, radius=radius).first()["close_pairs"]
         # Earlier batches grow without bound and the new batch is small, so the
         # earlier locations probe and the new batch is the (broadcast) target.
         across_pairs = px.close_location_pairs(earlier, new, radius=radius)
         across = across_pairs.agg(F.sum(F.col("aw") * F.col("bw")).alias("s")).first()["s"] or 0
-        new.write.mode("overwrite").parquet(_batch_path(f"{folder}/locations", batch_id))
+        tiled = new.withColumn("tile", _tile("x", "y", side))
+        tiled.repartition("tile").write.mode("overwrite").partitionBy("tile").parquet(
+            _batch_path(f"{folder}/locations", batch_id)
+        )
         spark.createDataFrame([(int(within) + int(across),)], "added long").write.mode("overwrite").parquet(
             _batch_path(f"{folder}/added", batch_id)
         )

@@ -94,3 +94,29 @@ def test_fragment_and_ingest_streams_equal_batch(spark, scratch_dir):
 
     ratings = read_table(spark, data_dir(), "movie_ratings")
     assert bag(got) == bag(frag.split_rows(ratings, frag.B3, list(rt.RATING_COLS)).collect())
+
+
+def test_close_pairs_stream_finds_pairs_across_tiles_and_batches(spark, scratch_dir):
+    import pyarrow as pa
+
+    source = os.path.join(scratch_dir, "source")
+    os.makedirs(source)
+    # Tiles are 128 units wide at radius 2: x = 639.5 and 640.5 lie in
+    # neighbouring tiles, (700, 700) in a far one.
+    batches = [
+        [(639.5, 600.0), (700.0, 700.0)],
+        [(640.5, 600.0), (640.5, 601.0), (639.5, 600.0)],
+        [(641.9, 600.0), (700.5, 700.5)],
+    ]
+    for i, rows in enumerate(batches):
+        table = pa.table({"x": [r[0] for r in rows], "y": [r[1] for r in rows]})
+        pq.write_table(table, os.path.join(source, f"pts_{i}.parquet"))
+    envelopes = spark.createDataFrame([(501.0, 501.0, 999.0, 999.0)],
+                                      "column_1 double, column_2 double, column_3 double, column_4 double")
+    out = os.path.join(scratch_dir, "out")
+    got = jobs.close_pairs_stream(jobs.table_stream(spark, source, "pts"), envelopes, out, f"{out}/_ck").first()
+    every = [p for rows in batches for p in rows]
+    expected = px.count_close_pairs(px.locations(spark.createDataFrame(every, "x double, y double"))).first()
+    assert got.close_pairs == expected.close_pairs > 0
+    tiles = {r.tile for r in spark.read.parquet(f"{out}/locations").select("tile").distinct().collect()}
+    assert {"4_4", "5_4", "5_5"} <= tiles
