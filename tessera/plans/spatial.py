@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.geometry import DEFAULT_SPLIT
 from tessera.operators import quadtree, spatial
@@ -114,13 +115,21 @@ def quadrant_partial_counts(spark: SparkSession, folder: str, split=DEFAULT_SPLI
     return spatial.quadrant_partial_counts(_points(spark, folder), _rects(spark, folder), split)
 
 
+def fragment_table_path(folder: str, prefix: str, quadrant: int) -> str:
+    """Path of the stored fragment table ``prefix + quadrant`` (``pointsFragment3``, say)."""
+    return f"{folder}/{prefix}/quadrant={quadrant}"
+
+
 def store_spatial_fragments(points: DataFrame, rects: DataFrame, folder: str, split=DEFAULT_SPLIT) -> DataFrame:
     """Store pointsFragment1..4 and rectFragment1..4 and report their sizes.
 
-    Each quadrant is its own table with the source columns only.  The
-    quadrant is computed in one scan per input and written with
-    ``partitionBy``, then every table is read back by its own path (an
-    empty quadrant still gets an empty table with the right schema).
+    Each input is tagged with its quadrant in one scan and written once with
+    ``partitionBy("quadrant")``.  Every partition folder is a table of its
+    own holding the source columns only (see :func:`fragment_table_path`),
+    so each row is written once, and reading the parent folder gives all
+    four fragments with their quadrant.  An empty quadrant gets an empty
+    table with the right schema.  Sizes come from one grouped count per
+    input.
     """
     spark = points.sparkSession
     tagged = {
@@ -129,20 +138,20 @@ def store_spatial_fragments(points: DataFrame, rects: DataFrame, folder: str, sp
     }
     rows = []
     for prefix, df in tagged.items():
-        staged = f"{folder}/_{prefix}_by_quadrant"
-        write_table(df, staged, partition_by=["quadrant"])
-        staged_df = read_snapshot(spark, staged, schema=df.schema)
+        path = f"{folder}/{prefix}"
+        write_table(df, path, partition_by=["quadrant"])
+        stored = read_snapshot(spark, path, schema=df.schema)
+        sizes = {r["quadrant"]: r["n"] for r in stored.groupBy("quadrant").agg(F.count(F.lit(1)).alias("n")).collect()}
         for q in range(1, 5):
-            name = f"{prefix}{q}"
-            part = staged_df.where(F.col("quadrant") == q).drop("quadrant")
-            write_table(part, f"{folder}/{name}")
-            rows.append(name)
-    result = None
-    for name in rows:
-        counted = read_snapshot(spark, f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
-        one = counted.select(F.lit(name).alias("table_name"), F.col("row_count").cast("long"))
-        result = one if result is None else result.unionByName(one)
-    return result
+            if not sizes.get(q):
+                write_table(spark.createDataFrame([], df.drop("quadrant").schema), fragment_table_path(folder, prefix, q))
+            rows.append((f"{prefix}{q}", int(sizes.get(q, 0))))
+    return spark.createDataFrame(rows, "table_name string, row_count long")
+
+
+def read_spatial_fragments(spark: SparkSession, folder: str, prefix: str, schema) -> DataFrame:
+    """The four stored fragment tables of ``prefix`` as one DataFrame with their ``quadrant``."""
+    return read_snapshot(spark, f"{folder}/{prefix}", schema=schema)
 
 
 def write_spatial_fragments(spark: SparkSession, folder: str, split=DEFAULT_SPLIT) -> DataFrame:
@@ -160,13 +169,11 @@ def points_per_rectangle_quadrants(spark: SparkSession, folder: str, split=DEFAU
     count table and the ascending count file.
     """
     out = run_folder(spark, "points_per_rectangle_quadrants")
-    store_spatial_fragments(_points(spark, folder), _rects(spark, folder), out, split).collect()
-    pts = reduce(DataFrame.unionByName, [
-        read_snapshot(spark, f"{out}/pointsFragment{q}").withColumn("quadrant", F.lit(q)) for q in range(1, 5)
-    ])
-    rcs = reduce(DataFrame.unionByName, [
-        read_snapshot(spark, f"{out}/rectFragment{q}").withColumn("quadrant", F.lit(q)) for q in range(1, 5)
-    ])
+    points, rects = _points(spark, folder), _rects(spark, folder)
+    store_spatial_fragments(points, rects, out, split)
+    quadrant = [T.StructField("quadrant", T.IntegerType())]
+    pts = read_spatial_fragments(spark, out, "pointsFragment", T.StructType(points.schema.fields + quadrant))
+    rcs = read_spatial_fragments(spark, out, "rectFragment", T.StructType(rects.schema.fields + quadrant))
     boxes = spatial.boxes_from_corners(rcs, keep=("quadrant",))
     weighted = boxes.groupBy("quadrant", *BOX).agg(F.count(F.lit(1)).alias("_k"))
     pairs = containment_join(pts.select("longitude", "latitude", "quadrant"), weighted,

@@ -78,3 +78,17 @@ def test_distinct_locations_within_five_percent(spark):
     for r in sketch:
         truth = exact_by_box[(round(r.x1, 6), round(r.y1, 6), round(r.x2, 6), round(r.y2, 6))]
         assert abs(r.distinct_locations - truth) <= 0.05 * truth
+
+
+def test_each_spatial_fragment_is_a_table_even_when_empty(spark, scratch_dir):
+    points = spark.createDataFrame([(1, -73.0, 40.0), (2, -73.5, 40.1), (3, None, 40.0)],
+                                   "point_id long, longitude double, latitude double")
+    rects = spark.createDataFrame([(7, -73.2, 39.9, -72.9, 40.2)],
+                                  "rect_id long, longitude1 double, latitude1 double, longitude2 double, latitude2 double")
+    sizes = {r.table_name: r.row_count for r in spatial.store_spatial_fragments(points, rects, scratch_dir).collect()}
+    assert sizes == {"pointsFragment1": 2, "pointsFragment2": 0, "pointsFragment3": 0, "pointsFragment4": 0,
+                     "rectFragment1": 1, "rectFragment2": 0, "rectFragment3": 0, "rectFragment4": 0}
+    for name, n in sizes.items():
+        table = spark.read.parquet(spatial.fragment_table_path(scratch_dir, name[:-1], int(name[-1])))
+        assert table.count() == n
+        assert "quadrant" not in table.columns and table.columns[0] in ("point_id", "rect_id")
