@@ -25,10 +25,14 @@ The split decisions are found level by level without collecting points:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_number
+from tessera.session import run_folder
+from tessera.sources.writers import read_snapshot, write_table
 
 _BITS = 30
 _BROADCAST_ROWS = 2_000_000
@@ -74,6 +78,16 @@ def _cell(depth: int, bits: int = _BITS) -> tuple[Column, Column]:
     return F.shiftright(F.col("_ix"), shift), F.shiftright(F.col("_iy"), shift)
 
 
+def _node_key(depth: Column, cx: Column, cy: Column) -> Column:
+    """One long per quadtree node: ``4**depth + cx * 2**depth + cy``, unique across depths."""
+    one = F.lit(1).cast("long")
+    return (
+        F.call_function("shiftleft", one, depth * 2)
+        + F.call_function("shiftleft", cx.cast("long"), depth)
+        + cy.cast("long")
+    )
+
+
 def _digit(depth: Column) -> Column:
     """Child digit taken at ``depth``: 1 + north + 2 * west."""
     shift = F.lit(_BITS) - depth
@@ -126,12 +140,14 @@ def quadtree_cells(
     indexed = with_deep_index(points.where(is_number(x) & is_number(y)).select(id_col, x, y), x, y)
     over_by_depth: dict[int, DataFrame] = {}
     over_sizes: dict[int, int] = {}
+    passes: list[DataFrame] = []
     parent = None
     depth = 0
     while depth < max_depth:
         block = list(range(depth, min(depth + depths_per_pass, max_depth)))
         parent_rows = over_sizes[depth - 1] if parent is not None else 0
         over = _over_cells(indexed, block, parent, parent_rows, capacity).checkpoint()
+        passes.append(over)
         found = {r["depth"]: r["n"] for r in over.groupBy("depth").agg(F.count(F.lit(1)).alias("n")).collect()}
         for d in block:
             if found.get(d):
@@ -143,18 +159,31 @@ def quadtree_cells(
         parent = over_by_depth[last]
         depth = last + 1
 
+    # Every depth probes the same table of over-capacity nodes, keyed by one
+    # long, so the plan holds one broadcast that each lookup reuses.
     result = indexed
     markers = []
-    for d, cells in sorted(over_by_depth.items()):
+    if over_sizes:
+        # Stored as a table: file scans of one table are recognised as the
+        # same input, checkpointed RDD scans are not.
+        path = run_folder(points.sparkSession, "quadtree_nodes")
+        write_table(
+            reduce(DataFrame.unionByName, passes).select(
+                _node_key(F.col("depth"), F.col("cx"), F.col("cy")).alias("_k"), F.lit(1).alias("_hit")
+            ),
+            path,
+        )
+        nodes = read_snapshot(points.sparkSession, path)
+        if sum(over_sizes.values()) <= _BROADCAST_ROWS:
+            nodes = F.broadcast(nodes)
+    for d in sorted(over_by_depth):
         cx, cy = _cell(d)
         flag = f"_o{d}"
-        right = cells.select(F.col("cx").alias("_jx"), F.col("cy").alias("_jy"), F.lit(1).alias(flag))
-        if over_sizes[d] <= _BROADCAST_ROWS:
-            right = F.broadcast(right)
         result = (
-            result.withColumn("_jx", cx).withColumn("_jy", cy)
-            .join(right, ["_jx", "_jy"], "left")
-            .drop("_jx", "_jy")
+            result.withColumn("_k", _node_key(F.lit(d), cx, cy))
+            .join(nodes, "_k", "left")
+            .drop("_k")
+            .withColumnRenamed("_hit", flag)
         )
         markers.append(F.coalesce(F.col(flag), F.lit(0)))
     leaf = F.lit(0)
