@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -228,43 +228,111 @@ def rating_fragment_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return fragment_sizes(_ratings(spark, folder).select(*COLS))
 
 
+# The scheme audits below audit rows split in the same job.  A fragment's
+# membership test reads only the row's own rating, and every column group of
+# B2 either keeps the rating or has no row range, so whether a row (or its
+# projection) is held is a row-local expression.  Each audit is then one
+# scan and at most a couple of map-side-combined aggregations, instead of
+# materialising fragments and joining them back to the source.  Audits of
+# fragments as stored use the fragment DataFrames instead
+# (:func:`audit_fragment_store`).
+
+
+def _hits(predicates: list[Column]) -> Column:
+    """How many of ``predicates`` hold (NULL counts as not holding)."""
+    total = F.lit(0)
+    for p in predicates:
+        total = total + F.when(p, 1).otherwise(0)
+    return total
+
+
+def _horizontal_hits(scheme: frag.HorizontalScheme) -> Column:
+    return _hits([r.predicate(F.col(scheme.column)) for _, r in scheme.fragments])
+
+
+def _b2_predicate(name: str) -> Column:
+    f = next(f for f in frag.B2.fragments if f.name == name)
+    return f.rows.predicate(F.col(frag.B2.column))
+
+
+def _b2_value_held() -> Column:
+    """A row's (movieid, rating) is in f1 or f3 (its (userid, movieid) is always in f2)."""
+    return _b2_predicate("f1") | _b2_predicate("f3")
+
+
+def _per_scheme(values: list[tuple[str, Column]], name: str) -> Column:
+    """Array of (scheme, value) structs, one per scheme, for ``inline``."""
+    return F.array(*[F.struct(F.lit(s).alias("scheme"), v.cast("long").alias(name)) for s, v in values])
+
+
 def audit_completeness_of(df: DataFrame) -> DataFrame:
-    """``(scheme, missing_rows)`` for B1, B2 and B3 over ``df``."""
+    """``(scheme, missing_rows)`` for B1, B2 and B3 over ``df``: one scan, no shuffle of rows."""
     src = df.select(*COLS)
-    out = []
-    for scheme in (frag.B1, frag.B3):
-        held = frag.split_rows(src, scheme, COLS).drop("fragment")
-        out.append(frag.missing_rows(src, {tuple(COLS): held}).select(F.lit(scheme.name).alias("scheme"), "*"))
-    users, values = _b2_groups(src)
-    b2 = frag.missing_rows(src, {("userid", "movieid"): users, ("movieid", "rating"): values})
-    out.append(b2.select(F.lit("B2").alias("scheme"), "*"))
-    return reduce(DataFrame.unionByName, out)
+    missing = [
+        ("B1", F.sum(F.when(_horizontal_hits(frag.B1) == 0, 1).otherwise(0))),
+        ("B2", F.sum(F.when(_b2_value_held(), 0).otherwise(1))),
+        ("B3", F.sum(F.when(_horizontal_hits(frag.B3) == 0, 1).otherwise(0))),
+    ]
+    counted = src.agg(*[F.coalesce(v, F.lit(0)).alias(s) for s, v in missing])
+    return counted.select(F.inline(_per_scheme([(s, F.col(s)) for s, _ in missing], "missing_rows")))
 
 
 def audit_disjointness_of(df: DataFrame) -> DataFrame:
-    """``(scheme, overlapping_rows)`` for B1, B2 and B3 over ``df``."""
+    """``(scheme, overlapping_rows)`` for B1, B2 and B3 over ``df``.
+
+    Only rows held twice are shuffled (to count them as distinct rows).
+    """
     src = df.select(*COLS)
-    out = []
-    for scheme in (frag.B1, frag.B3):
-        tagged = frag.split_rows(src, scheme, COLS)
-        out.append(frag.overlapping_rows(tagged, COLS).select(F.lit(scheme.name).alias("scheme"), "*"))
-    same_columns = frag.split_hybrid(src, frag.B2).where(F.col("fragment").isin("f1", "f3"))
-    b2 = frag.overlapping_rows(same_columns.select("fragment", "movieid", "rating"), ["movieid", "rating"])
-    out.append(b2.select(F.lit("B2").alias("scheme"), "*"))
-    return reduce(DataFrame.unionByName, out)
+    h1, h3 = _horizontal_hits(frag.B1), _horizontal_hits(frag.B3)
+    twice = (
+        src.where((h1 >= 2) | (h3 >= 2))
+        .groupBy(*COLS)
+        .agg(F.lit(1).alias("_one"))
+        .agg(F.count(F.when(h1 >= 2, 1)).alias("B1"), F.count(F.when(h3 >= 2, 1)).alias("B3"))
+    )
+    horizontal = twice.select(F.inline(_per_scheme([("B1", F.col("B1")), ("B3", F.col("B3"))], "overlapping_rows")))
+    both = _b2_predicate("f1") & _b2_predicate("f3")
+    b2 = (
+        src.where(both).select("movieid", "rating").distinct()
+        .agg(F.count(F.lit(1)).cast("long").alias("overlapping_rows"))
+        .select(F.lit("B2").alias("scheme"), "overlapping_rows")
+    )
+    return horizontal.unionByName(b2)
 
 
 def audit_reconstruction_of(df: DataFrame) -> DataFrame:
-    """``(scheme, missing_rows, spurious_rows, reconstructs)`` for B1, B2 and B3."""
-    src = df.select(*COLS)
-    out = []
-    for scheme in (frag.B1, frag.B3):
-        rebuilt = frag.rebuild_union(frag.split_rows(src, scheme, COLS))
-        out.append(frag.reconstruction_counts_union(src.distinct(), rebuilt).select(F.lit(scheme.name).alias("scheme"), "*"))
-    users, values = _b2_groups(src)
-    b2 = frag.reconstruction_counts_join(src, users, values, ["movieid"])
-    out.append(b2.select(F.lit("B2").alias("scheme"), "*"))
-    return reduce(DataFrame.unionByName, out).withColumn(
+    """``(scheme, missing_rows, spurious_rows, reconstructs)`` for B1, B2 and B3.
+
+    Works on the distinct rows (one shuffle, combined map-side).  A union
+    rebuild holds exactly the distinct rows some fragment holds, so it
+    invents nothing.  The B2 rebuild joins (userid, movieid) to (movieid,
+    rating) on movieid: it has ``sum over movies of a * b`` rows, with ``a``
+    the movie's distinct users and ``b`` its distinct held ratings, and a
+    held distinct row is always among them.
+    """
+    rows = df.select(*COLS).groupBy(*COLS).agg(F.lit(1).alias("_one"))
+    held = _b2_value_held()
+    per_movie = rows.groupBy("movieid").agg(
+        F.count(F.when(_horizontal_hits(frag.B1) == 0, 1)).alias("B1"),
+        F.count(F.when(_horizontal_hits(frag.B3) == 0, 1)).alias("B3"),
+        F.count(F.when(~F.coalesce(held, F.lit(False)), 1)).alias("B2"),
+        F.count(F.when(held, 1)).alias("_held"),
+        F.count_distinct(F.struct("userid")).alias("_a"),
+        F.count_distinct(F.when(held, F.struct("rating"))).alias("_b"),
+    )
+    both = per_movie.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("B1", "B3", "B2", "_held")],
+        F.coalesce(F.sum(F.when(F.col("movieid").isNotNull(), F.col("_a") * F.col("_b"))), F.lit(0)).alias("_size"),
+    )
+    per_scheme = F.array(*[
+        F.struct(F.lit(s).alias("scheme"), F.col(s).cast("long").alias("missing_rows"), spurious.alias("spurious_rows"))
+        for s, spurious in (
+            ("B1", F.lit(0).cast("long")),
+            ("B2", (F.col("_size") - F.col("_held")).cast("long")),
+            ("B3", F.lit(0).cast("long")),
+        )
+    ])
+    return both.select(F.inline(per_scheme)).withColumn(
         "reconstructs", (F.col("missing_rows") == 0) & (F.col("spurious_rows") == 0)
     )
 

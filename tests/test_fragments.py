@@ -1,5 +1,8 @@
 """Fragmentation schemes, rebuilds, audits and fragment pruning."""
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from tessera.operators import fragments as frag
 from tessera.plans import ratings as plans
 
@@ -93,3 +96,39 @@ def test_stored_audit_sees_a_lost_partition(spark, scratch_dir):
     bad = {r.scheme: r for r in plans.audit_fragment_store(df, f"{scratch_dir}/bad").collect()}
     assert bad["B3"].missing_rows == 1 + 3 and bad["B3"].lost_rows == 1 + 2
     assert bad["B1"] == good["B1"] and bad["B2"] == good["B2"]
+
+
+def _general_audits(src):
+    """The three audits computed from fragment DataFrames with the general operators."""
+    cols = ["userid", "movieid", "rating"]
+    src = src.select(*cols)
+    users = frag.hybrid_fragment(src, frag.B2, "f2")
+    values = frag.hybrid_fragment(src, frag.B2, "f1").unionByName(frag.hybrid_fragment(src, frag.B2, "f3"))
+    out = {}
+    for scheme in (frag.B1, frag.B3):
+        tagged = frag.split_rows(src, scheme, cols)
+        out[scheme.name] = (
+            frag.missing_rows(src, {tuple(cols): tagged.drop("fragment")}).first()[0],
+            frag.overlapping_rows(tagged, cols).first()[0],
+            tuple(frag.reconstruction_counts_union(src.distinct(), frag.rebuild_union(tagged)).first()),
+        )
+    same = frag.split_hybrid(src, frag.B2).where("fragment in ('f1', 'f3')").select("fragment", "movieid", "rating")
+    out["B2"] = (
+        frag.missing_rows(src, {("userid", "movieid"): users, ("movieid", "rating"): values}).first()[0],
+        frag.overlapping_rows(same, ["movieid", "rating"]).first()[0],
+        tuple(frag.reconstruction_counts_join(src, users, values, ["movieid"]).first()),
+    )
+    return out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(1, 3),
+                          st.sampled_from([None, float("nan"), 0.5, 2.0, 2.5, 2.75, 3.0, 3.5, 4.0, 4.5, 5.0])),
+                min_size=0, max_size=30))
+def test_scheme_audits_equal_the_general_audits(spark, rows):
+    df = _df(spark, rows)
+    complete = {r.scheme: r.missing_rows for r in plans.audit_completeness_of(df).collect()}
+    disjoint = {r.scheme: r.overlapping_rows for r in plans.audit_disjointness_of(df).collect()}
+    rebuilt = {r.scheme: (r.missing_rows, r.spurious_rows) for r in plans.audit_reconstruction_of(df).collect()}
+    got = {s: (complete[s], disjoint[s], rebuilt[s]) for s in ("B1", "B2", "B3")}
+    assert got == _general_audits(df)
