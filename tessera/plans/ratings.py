@@ -191,36 +191,31 @@ def fragment_sizes(df: DataFrame) -> DataFrame:
     """``(scheme, fragment, row_count, distinct_rows)`` for B1, B2 and B3.
 
     Source rows are first collapsed to distinct rows with their multiplicity
-    (one shuffle); horizontal fragments are then sized from those without
-    another shuffle of the data, and the B2 groups with one grouped pass each.
+    (one shuffle, combined map-side).  Membership is a test on the row's own
+    rating, so every fragment is sized in one aggregation over those rows:
+    a horizontal fragment's distinct rows are the distinct rows it accepts,
+    and a B2 fragment's distinct rows are the distinct projections it
+    accepts.  Empty fragments report zeros.
     """
-    spark = df.sparkSession
     d = df.groupBy(*COLS).agg(F.count(F.lit(1)).alias("_c"))
-    parts = []
+    measures = []
     for scheme in (frag.B1, frag.B3):
-        tagged = frag.split_rows(d, scheme, ["_c"])
-        parts.append(
-            tagged.groupBy("fragment")
-            .agg(F.sum("_c").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-            .select(F.lit(scheme.name).alias("scheme"), "fragment", "row_count", "distinct_rows")
-        )
+        for name, rng in scheme.fragments:
+            p = rng.predicate(F.col(scheme.column))
+            measures.append((scheme.name, name, F.sum(F.when(p, F.col("_c"))), F.count(F.when(p, 1))))
     for f in frag.B2.fragments:
-        rows = d.where(f.rows.predicate(F.col(frag.B2.column))) if f.rows is not None else d
-        grouped = rows.groupBy(*f.columns).agg(F.sum("_c").alias("_c"))
-        parts.append(
-            grouped.agg(F.sum("_c").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")).select(
-                F.lit("B2").alias("scheme"), F.lit(f.name).alias("fragment"), "row_count", "distinct_rows"
-            )
-        )
-    sizes = reduce(DataFrame.unionByName, parts)
-    names = [(s.name, n) for s in (frag.B1, frag.B3) for n in s.names] + [("B2", f.name) for f in frag.B2.fragments]
-    every = spark.createDataFrame(names, "scheme string, fragment string")
-    return every.join(sizes, ["scheme", "fragment"], "left").select(
-        "scheme",
-        "fragment",
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
-    )
+        p = f.rows.predicate(F.col(frag.B2.column)) if f.rows is not None else F.lit(True)
+        projection = F.struct(*[F.col(c) for c in f.columns])
+        measures.append(("B2", f.name, F.sum(F.when(p, F.col("_c"))), F.count_distinct(F.when(p, projection))))
+    aggs = []
+    for i, (_, _, rows, distinct) in enumerate(measures):
+        aggs += [F.coalesce(rows, F.lit(0)).cast("long").alias(f"_r{i}"), distinct.cast("long").alias(f"_d{i}")]
+    sized = F.array(*[
+        F.struct(F.lit(s).alias("scheme"), F.lit(n).alias("fragment"), F.col(f"_r{i}").alias("row_count"),
+                 F.col(f"_d{i}").alias("distinct_rows"))
+        for i, (s, n, _, _) in enumerate(measures)
+    ])
+    return d.agg(*aggs).select(F.inline(sized))
 
 
 def rating_fragment_sizes(spark: SparkSession, folder: str) -> DataFrame:
