@@ -433,12 +433,15 @@ def load_rating_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFra
     """Parse raw lines into a stored ratings table and a stored quarantine.
 
     The parse runs once: every line with its parse result is staged, then
-    split into the two stores.  Returns both stored tables and the counts of
-    good and bad lines.
+    split into the two stores.  Only rejected lines keep their raw text in
+    the staged table (the quarantine needs it; typed rows do not), so the
+    largest column is not written twice for good lines.  Returns both stored
+    tables and the counts of good and bad lines.
     """
     spark = lines.sparkSession
     staged = f"{folder}/_parsed"
-    write_table(rt.parse_lines(lines), staged)
+    parsed_lines = rt.parse_lines(lines)
+    write_table(parsed_lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), staged)
     parsed = read_snapshot(spark, staged)
     write_table(rt.good_ratings(parsed), f"{folder}/ratings")
     write_table(rt.rejected_lines(parsed), f"{folder}/quarantine")
