@@ -28,22 +28,54 @@ SEQUENCE_TOKENS = 2048
 DIMENSIONS = 4
 BITS = 10
 #: Chunks longer than this are not cached, and a full cache is emptied.
-CACHED_CHUNK, CACHED_CHUNKS = 40, 400_000
+CACHED_CHUNK, CACHED_CHUNKS = 40, 700_000
+#: Signs that may follow a word in a chunk.
+SIGNS = ".,;:!?#$%&*)"
 END_OF_DOCUMENT = 1
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: printable ones as themselves, the rest from code point 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {**{b: chr(b) for b in plain}, **{b: chr(256 + i) for i, b in enumerate(rest)}}
+
+
 class _ChunkIds(dict):
-    """Ids of chunks between white space, as packed little-endian integers, found once per chunk."""
+    """Ids of chunks between white space, as packed little-endian integers, found once per chunk.
+
+    Most chunks are a word of Latin letters, perhaps with signs after it.  The
+    tokenizer keeps such a word and such signs apart, so they are looked up
+    apart, and the word goes straight to the merges.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.packed = [i.to_bytes(self.type.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.letters = _byte_letters()
+
+    def chunks(self, text: str) -> list[str]:
+        # str.split also splits at these four separators, the tokenizer doesn't.
+        return text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else re.findall(r"[^ \t\r\n]+", text)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype=self.type).tobytes()
+        word = chunk.rstrip(SIGNS)
+        if word.isalpha() and max(word) < "\u0250" and "\u0130" not in word:
+            if word != chunk:
+                ids = self[word] + self[chunk[len(word) :]]
+            elif not word.islower():
+                ids = self[word.lower()]
+            else:
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(self.letters)
+                ids = b"".join([self.packed[t.id] for t in self.merges.tokenize(word)])
+        else:
+            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype=self.type).tobytes()
         if len(chunk) <= CACHED_CHUNK:
             if len(self) >= CACHED_CHUNKS:
                 self.clear()
@@ -56,8 +88,8 @@ def encode(docs: DataFrame, tokenizer_file: str, *, seed: int = 0) -> DataFrame:
 
     Returns ``doc_id``, ``n`` (ids, with the closing one), ``ids`` (packed
     unsigned integers of 2 or 4 bytes) and ``p0`` ... (mean projection of the ids).
-    The tokenizer must treat white space as a boundary and drop it, so that
-    each chunk between blanks or line ends can be encoded on its own.
+    The tokenizer must be a lower-casing byte-level one that drops white space
+    and splits words from signs, so that each chunk can be encoded on its own.
     """
     names = [f"p{i}" for i in range(DIMENSIONS)]
 
@@ -66,11 +98,10 @@ def encode(docs: DataFrame, tokenizer_file: str, *, seed: int = 0) -> DataFrame:
         size = max(known.tokenizer.get_vocab_size(), END_OF_DOCUMENT + 1)
         axes = np.random.default_rng(seed).standard_normal((size, DIMENSIONS)).astype(np.float32)
         end = np.array([END_OF_DOCUMENT], dtype=known.type).tobytes()
-        chunks = re.compile(r"[^ \t\r\n]+")
         for batch in batches:
             packed, points = [], []
             for text in batch.column(1):
-                ids = b"".join(map(known.__getitem__, chunks.findall(text.as_py() or ""))) + end
+                ids = b"".join(map(known.__getitem__, known.chunks(text.as_py() or ""))) + end
                 packed.append(ids)
                 points.append(axes[np.frombuffer(ids, dtype=known.type)].mean(axis=0))
             counts = np.array([len(x) // known.type.itemsize for x in packed], dtype=np.int64)
