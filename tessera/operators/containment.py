@@ -42,6 +42,8 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 
 _LV, _CX, _CY, _SALT = "_lv", "_cx", "_cy", "_salt"
 BOX = ("x1", "y1", "x2", "y2")
+# Cells of this level are infinitely large: every finite coordinate lies in cell 0.
+OPEN_LEVEL = 2000
 
 
 @dataclass(frozen=True)
@@ -56,21 +58,38 @@ class GridPlan:
 
 
 def usable_boxes(boxes: DataFrame) -> DataFrame:
-    """Boxes that can contain a point: finite corners and positive area.
+    """Boxes that can contain a point: known corners and positive area.
 
     ``boxes`` must already hold normalised ``x1 <= x2`` and ``y1 <= y2``.
-    Zero-width boxes contain nothing under strict containment.
+    Zero-width boxes contain nothing under strict containment; a box may be
+    open to a side, with an infinite corner.
     """
-    return boxes.where(
-        is_finite("x1") & is_finite("y1") & is_finite("x2") & is_finite("y2")
-        & (F.col("x1") < F.col("x2")) & (F.col("y1") < F.col("y2"))
-    )
+    known = F.lit(True)
+    for corner in BOX:
+        known = known & F.col(corner).isNotNull() & ~F.isnan(corner)
+    return boxes.where(known & (F.col("x1") < F.col("x2")) & (F.col("y1") < F.col("y2")))
+
+
+def _is_open() -> Column:
+    """True for boxes with an infinite corner."""
+    return F.greatest(*[F.abs(F.col(c)) for c in BOX]) == F.lit(float("inf"))
 
 
 def _level_expr(base: float, k: int) -> Column:
+    """Level whose cells a box spans at most ``k`` of per axis.
+
+    Levels below 0 come in steps of four, so that boxes far smaller than the
+    base cell get cells of their own size without many levels for the points.
+    Open boxes share one level with a single cell.
+    """
     side = F.greatest(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
     raw = F.ceil(F.log2(side / F.lit(base * max(k - 1, 1))))
-    return F.greatest(F.lit(0), raw.cast("int"))
+    level = F.when(raw >= 0, raw).otherwise(F.ceil(raw / 4) * 4)
+    return F.when(_is_open(), F.lit(OPEN_LEVEL)).otherwise(level).cast("int")
+
+
+def _cell(corner: str, size: Column) -> Column:
+    return F.when(_is_open(), F.lit(0).cast("long")).otherwise(F.floor(F.col(corner) / size))
 
 
 def plan_grid(
@@ -92,8 +111,8 @@ def plan_grid(
         base_cell = float(q) if q is not None and q > 0 and math.isfinite(q) else 1.0
     lv = _level_expr(base_cell, max_cells_per_axis)
     size = F.lit(base_cell) * F.pow(F.lit(2.0), lv)
-    nx = F.floor(F.col("x2") / size) - F.floor(F.col("x1") / size) + 1
-    ny = F.floor(F.col("y2") / size) - F.floor(F.col("y1") / size) + 1
+    nx = _cell("x2", size) - _cell("x1", size) + 1
+    ny = _cell("y2", size) - _cell("y1", size) + 1
     stats = boxes.agg(
         F.coalesce(F.sum(nx * ny), F.lit(0)).alias("cells"),
         F.array_sort(F.collect_set(lv)).alias("levels"),
@@ -115,8 +134,8 @@ def explode_box_cells(boxes: DataFrame, plan: GridPlan) -> DataFrame:
     size = F.lit(plan.base_cell) * F.pow(F.lit(2.0), F.col(_LV))
     return (
         boxes.withColumn(_LV, lv)
-        .withColumn(_CX, F.explode(F.sequence(F.floor(F.col("x1") / size), F.floor(F.col("x2") / size))))
-        .withColumn(_CY, F.explode(F.sequence(F.floor(F.col("y1") / size), F.floor(F.col("y2") / size))))
+        .withColumn(_CX, F.explode(F.sequence(_cell("x1", size), _cell("x2", size))))
+        .withColumn(_CY, F.explode(F.sequence(_cell("y1", size), _cell("y2", size))))
     )
 
 

@@ -1,5 +1,6 @@
 """Grid containment join against brute force, on both join strategies."""
 
+import pytest
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -105,3 +106,27 @@ def test_repeated_points_in_a_hot_cell_spread_over_salts(spark):
     same_place = spark.createDataFrame([(1.5, 1.5)] * 40, "x double, y double")
     keyed, _ = _salted(point_cells(same_place, plan, "x", "y"), explode_box_cells(bdf, plan), 4)
     assert keyed.select("_salt").distinct().count() > 1
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_open_boxes_contain_all_points_on_their_side(spark, broadcast_rows):
+    inf = float("inf")
+    points = spark.createDataFrame([(i, i - 5.0, 1.0) for i in range(10)] + [(99, inf, 1.0)], "pid long, x double, y double")
+    boxes = spark.createDataFrame(
+        [(1, 0.0, 0.0, inf, 2.0), (2, -inf, -inf, inf, inf), (3, 0.5, 0.5, 1.5, 1.5)],
+        "id long, x1 double, y1 double, x2 double, y2 double",
+    )
+    found = containment_join(points, boxes, broadcast_rows=broadcast_rows).groupBy("id").count().collect()
+    assert {r["id"]: r["count"] for r in found} == {1: 4, 2: 10, 3: 1}
+
+
+def test_tiny_boxes_do_not_share_one_cell(spark):
+    from tessera.operators.containment import explode_box_cells, point_cells
+
+    large = [(i, float(i), 0.0, i + 1.0, 1.0) for i in range(900)]
+    tiny = [(1000 + i, i * 1e-3, 0.5, i * 1e-3 + 1e-5, 0.5 + 1e-5) for i in range(250)]
+    boxes = spark.createDataFrame(large + tiny, "id long, x1 double, y1 double, x2 double, y2 double")
+    points = spark.createDataFrame([(i * 1e-3 + 5e-4, 0.6) for i in range(250)], "x double, y double")
+    plan = plan_grid(boxes)
+    candidates = point_cells(points, plan, "x", "y").join(explode_box_cells(boxes, plan), ["_lv", "_cx", "_cy"])
+    assert candidates.count() < 5 * 250
