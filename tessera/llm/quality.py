@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import bounded_sample, id_remainder, stored
 from tessera.session import read_table
 
+#: Labelled documents to learn from, at most.
+SAMPLE_ROWS = 20_000
 STATISTICS = [
     "words", "word_bytes", "distinct_words", "repeated_words", "distinct_lines", "line_words", "upper", "digits",
     "stops", "marks", "bars", "blanks", "longest_word",
@@ -100,7 +102,7 @@ def tree_rules(description: str, names: list[str]) -> set[tuple[Comparison, ...]
 
 
 def fit(
-    labelled: DataFrame, *, sample_rows: int = 20_000, trees: int = 8, depth: int = 3, penalty: float = 0.002
+    labelled: DataFrame, *, sample_rows: int = SAMPLE_ROWS, trees: int = 8, depth: int = 3, penalty: float = 0.002
 ) -> Rules:
     """Learn from rows with ``text`` and ``quality`` (0 or 1), about ``sample_rows`` of them.
 
@@ -138,8 +140,10 @@ def score_rows(docs: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, docs: DataFrame, folder: str, labels_from: Column) -> DataFrame:
-    labels = read_table(spark, folder, "labels").where(labels_from).select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    """Texts to learn from, chosen in the narrow label table and found without moving the other texts."""
+    labels = read_table(spark, folder, "labels").where(labels_from & F.col("quality").isNotNull())
+    chosen = bounded_sample(labels.select("doc_id", "quality"), "doc_id", SAMPLE_ROWS)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str, threshold: float = 0.3) -> DataFrame:
