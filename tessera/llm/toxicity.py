@@ -21,13 +21,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bounded_sample, id_remainder
+from tessera.llm.common import bounded_sample, id_remainder, stored
 from tessera.session import read_table
 
 WINDOW_WORDS = 64
 #: Shorter words are left out of windows: they compress alike with both dictionaries.
 LEAST_WORD = 4
 DICTIONARY_BYTES = 700
+#: Labelled ordinary texts to learn from; half as many toxic ones join them.
+SAMPLE_ROWS = 8000
 #: Length in bytes of the snippets by which typical phrases are found, and of the shortest dictionary match.
 SNIPPET, LEAST_MATCH = 5, 6
 
@@ -150,18 +152,22 @@ class Model:
         self.weights = w
 
 
-def fit(labelled: DataFrame, *, sample_rows: int = 8000) -> Model | None:
+def _chosen(labels: DataFrame, sample_rows: int) -> DataFrame:
+    """About ``sample_rows`` ordinary rows and half as many toxic ones; choosing again from them keeps them all."""
+    toxic = bounded_sample(labels.where("toxic = 1"), "doc_id", sample_rows // 2)
+    return toxic.unionByName(bounded_sample(labels.where("toxic = 0"), "doc_id", sample_rows))
+
+
+def fit(labelled: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -> Model | None:
     """Train on rows with ``text`` and ``toxic`` (0 or 1); null if either label is missing.
 
-    Learns from about ``sample_rows`` rows of each label: two of three for the
+    Learns from about ``sample_rows`` ordinary rows and half as many toxic ones: two of three for the
     dictionaries, the rest for the calibration, so that it sees texts that the
     dictionaries have not.
     """
-    rows = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic")
-    toxic = bounded_sample(rows.where("toxic = 1"), "doc_id", sample_rows // 2)
-    ordinary = bounded_sample(rows.where("toxic = 0"), "doc_id", sample_rows)
     part = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(3)).alias("part")
-    sample = toxic.unionByName(ordinary).select("doc_id", "text", "toxic", part).collect()
+    rows = _chosen(labelled.select("doc_id", "text", "toxic"), sample_rows).where("text is not null")
+    sample = rows.select("doc_id", "text", "toxic", part).collect()
     sample.sort(key=lambda r: r["doc_id"])
     texts = {y: [r["text"] for r in sample if r["toxic"] == y and r["part"] > 0] for y in (0, 1)}
     held = [r for r in sample if r["part"] == 0]
@@ -190,11 +196,13 @@ def toxicity(text: Column, model: Model | None) -> Column:
 def score_documents(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document, learned from the labels of two of three folds.
 
-    ``held_out`` marks the fold whose labels were not used.
+    ``held_out`` marks the fold whose labels were not used.  The rows to learn
+    from are chosen in the narrow label table and sent to all tasks, so that
+    no text is moved to find them.
     """
     held_out = id_remainder("doc_id", 3) == 1
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit(docs.join(labels, "doc_id"))
+    model = fit(stored(docs.join(F.broadcast(_chosen(labels, SAMPLE_ROWS)), "doc_id"), "toxicity-sample"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
