@@ -135,3 +135,13 @@ def quadrant(x, y, split_x: float, split_y: float) -> Column:
         .otherwise(F.lit(4))
     )
     return F.when(is_number(xc) & is_number(yc), q)
+
+
+def cell_number(value: Column, size: Column) -> Column:
+    """Number of the grid cell of side ``size`` that holds ``value``.
+
+    Numbers beyond the range of a long share the outermost cell, so that far
+    coordinates keep their order and never overflow.
+    """
+    far = 4e18
+    return F.floor(F.least(F.greatest(value / size, F.lit(-far)), F.lit(far)))

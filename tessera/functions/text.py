@@ -11,7 +11,10 @@ RECORD_LINE_FIELDS = ("name", "full_address", "city", "state", "stars")
 
 def number_text(col: Column) -> Column:
     """A double as text in shortest decimal form with a fractional digit (4.0, 3.5)."""
-    return col.cast("double").cast("string")
+    text = col.cast("double").cast("string")
+    # Very small and very large doubles print with an exponent; a decimal never does.
+    plain = F.regexp_replace(col.cast("double").try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def record_line(fields: tuple[str, ...] = RECORD_LINE_FIELDS, sep: str = "$") -> Column:

@@ -21,8 +21,8 @@ Physical strategy, decided from counted sizes, never guessed:
 * otherwise both sides shuffle on the cell key, and cells holding more than
   ``rows_per_task`` points are salted: their points are spread over several
   sub-keys and the box copies for those cells are replicated to each sub-key.
-  The hot-cell table is bounded by ``points / rows_per_task`` rows, which is
-  checked before it is broadcast.
+  The hot-cell table is bounded by ``points / rows_per_task`` rows; it is
+  broadcast after counting it, and joined by shuffling if it is too large.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import contains, is_finite
+from tessera.functions.geometry import cell_number, contains, is_finite
 
 # Rows of exploded box cells that may be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -89,7 +89,7 @@ def _level_expr(base: float, k: int) -> Column:
 
 
 def _cell(corner: str, size: Column) -> Column:
-    return F.when(_is_open(), F.lit(0).cast("long")).otherwise(F.floor(F.col(corner) / size))
+    return F.when(_is_open(), F.lit(0).cast("long")).otherwise(cell_number(F.col(corner), size))
 
 
 def plan_grid(
@@ -147,8 +147,8 @@ def point_cells(points: DataFrame, plan: GridPlan, x: str, y: str) -> DataFrame:
         keys.append(
             F.struct(
                 F.lit(level).alias(_LV),
-                F.floor(F.col(x) / size).alias(_CX),
-                F.floor(F.col(y) / size).alias(_CY),
+                cell_number(F.col(x), size).alias(_CX),
+                cell_number(F.col(y), size).alias(_CY),
             )
         )
     if len(keys) == 1:
@@ -157,7 +157,8 @@ def point_cells(points: DataFrame, plan: GridPlan, x: str, y: str) -> DataFrame:
     return points.select("*", F.inline(F.array(*keys)))
 
 
-def _salted(point_keys: DataFrame, box_keys: DataFrame, rows_per_task: int, hot_rows: int = DEFAULT_BROADCAST_ROWS):
+def _salted(point_keys: DataFrame, box_keys: DataFrame, rows_per_task: int, distinct_by: tuple[str, ...],
+            hot_rows: int = DEFAULT_BROADCAST_ROWS):
     """Spread hot cells over several join keys (shuffle strategy only)."""
     hot = (
         point_keys.groupBy(_LV, _CX, _CY)
@@ -165,14 +166,12 @@ def _salted(point_keys: DataFrame, box_keys: DataFrame, rows_per_task: int, hot_
         .where(F.col("count") > rows_per_task)
         .select(_LV, _CX, _CY, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_n"))
     )
-    if hot.count() > hot_rows:
-        # Too many hot cells to ship; leave them to adaptive skew handling.
-        return point_keys.withColumn(_SALT, F.lit(0)), box_keys.withColumn(_SALT, F.lit(0))
-    hot = F.broadcast(hot)
-    # Salt by row position, not row contents, so identical repeated points
-    # still spread over the sub-keys.  The position is stable when a lost
-    # task is recomputed from the same input.
-    row_hash = F.xxhash64(F.monotonically_increasing_id())
+    if hot.count() <= hot_rows:
+        hot = F.broadcast(hot)
+    # A lost task must give each row the same salt again.  Columns that tell
+    # the rows apart do so wherever the rows come from.  Row positions also
+    # spread identical points, but only repeat for rows straight from a scan.
+    row_hash = F.xxhash64(*(distinct_by or (F.monotonically_increasing_id(),)))
     pk = (
         point_keys.join(hot, [_LV, _CX, _CY], "left")
         .withColumn(_SALT, F.when(F.col("_n").isNull(), 0).otherwise(F.pmod(row_hash, F.col("_n"))).cast("int"))
@@ -197,6 +196,7 @@ def containment_join(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt: bool = True,
     on: tuple[str, ...] = (),
+    distinct_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every (box row, point row) pair with the point strictly inside.
 
@@ -208,7 +208,9 @@ def containment_join(
     fragment number, say); they join as equi-keys next to the cell.  ``salt``
     must be off when ``points`` is a stream: hot cells cannot be counted
     ahead of an unbounded input, so a large box side is then shuffled
-    without salting.
+    without salting.  ``distinct_by`` names columns that tell the points
+    apart; it is needed when ``points`` come out of a shuffle, whose row order
+    may differ when a lost task is computed again.
     """
     boxes = usable_boxes(boxes)
     if plan is None:
@@ -219,7 +221,7 @@ def containment_join(
     if plan.broadcast:
         joined = pts.join(F.broadcast(cells), keys, "inner")
     elif salt:
-        pts, cells = _salted(pts, cells, rows_per_task)
+        pts, cells = _salted(pts, cells, rows_per_task, distinct_by)
         joined = pts.join(cells, keys + [_SALT], "inner").drop(_SALT)
     else:
         joined = pts.join(cells, keys, "inner")

@@ -4,8 +4,8 @@ The small side is broadcast only after counting it.  Beyond the limit both
 sides shuffle; keys of the large side that hold more than ``rows_per_task``
 rows are salted so a single hot key (say, a third of all rows) is spread over
 several tasks, and the matching rows of the small side are replicated to each
-salt.  The hot-key table has at most ``rows / rows_per_task`` entries, which
-is checked before it is broadcast.
+salt.  The hot-key table has at most ``rows / rows_per_task`` entries; it is
+broadcast after counting it, and joined by shuffling if it is too large.
 """
 
 from __future__ import annotations
@@ -39,11 +39,11 @@ def sized_join(
         .where(F.col("count") > rows_per_task)
         .select(*on, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_n"))
     )
-    if hot.count() > DEFAULT_BROADCAST_ROWS:
-        return large.join(small, on, how)
-    hot = F.broadcast(hot)
-    # Salt by row position so repeated identical rows of a hot key still spread.
-    row_hash = F.xxhash64(F.monotonically_increasing_id())
+    if hot.count() <= DEFAULT_BROADCAST_ROWS:
+        hot = F.broadcast(hot)
+    # A lost task must give each row the same salt again, in whatever order a
+    # shuffle delivers the rows, so the salt depends on the row's contents.
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in large.columns])
     salted_large = (
         large.join(hot, on, "left")
         .withColumn("_salt", F.when(F.col("_n").isNull(), 0).otherwise(F.pmod(row_hash, F.col("_n"))).cast("int"))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import box_is_valid, is_number, planar_distance
+from tessera.functions.geometry import box_is_valid, cell_number, is_finite, is_number, planar_distance
 from tessera.operators.containment import BOX, containment_join
 from tessera.session import materialize
 
@@ -74,7 +74,7 @@ def contained_locations(points: DataFrame, envelopes: DataFrame, *, per_envelope
     """
     locs = locations(points)
     weighted_boxes = envelope_boxes(envelopes).groupBy(*BOX).agg(F.count(F.lit(1)).alias("_k"))
-    pairs = containment_join(locs, weighted_boxes, x="x", y="y")
+    pairs = containment_join(locs, weighted_boxes, x="x", y="y", distinct_by=("x", "y"))
     if per_envelope:
         return pairs.groupBy("x", "y").agg(F.sum(F.col("w") * F.col("_k")).alias("w"))
     return pairs.groupBy("x", "y").agg(F.first("w").alias("w"))
@@ -101,7 +101,8 @@ def repeat_rows(df: DataFrame, times: Column, chunk: int = REPEAT_CHUNK) -> Data
 
 
 def _cells(df: DataFrame, size: float) -> DataFrame:
-    return df.withColumn("_cx", F.floor(F.col("x") / F.lit(size))).withColumn("_cy", F.floor(F.col("y") / F.lit(size)))
+    side = F.lit(size)
+    return df.withColumn("_cx", cell_number(F.col("x"), side)).withColumn("_cy", cell_number(F.col("y"), side))
 
 
 def _probe(df: DataFrame, offsets) -> DataFrame:
@@ -124,9 +125,8 @@ def _join_cells(probe: DataFrame, target: DataFrame, broadcast_rows: int, rows_p
         .where(F.col("count") > rows_per_task)
         .select("_kx", "_ky", F.ceil(F.col("count") / rows_per_task).cast("int").alias("_n"))
     )
-    if hot.count() > DEFAULT_BROADCAST_ROWS:
-        return probe.join(target, ["_kx", "_ky"], "inner")
-    hot = F.broadcast(hot)
+    if hot.count() <= DEFAULT_BROADCAST_ROWS:
+        hot = F.broadcast(hot)
     salted_target = (
         target.join(hot, ["_kx", "_ky"], "left")
         .withColumn(
@@ -155,11 +155,12 @@ def close_location_pairs(
 
     With ``right`` unset, the unordered pairs of ``left`` with itself, each
     once.  Otherwise every ordered pair (a from left, b from right).
-    Locations must be finite.
+    Infinite locations are close to none.
     """
     size = radius * (1 + 1e-9)
-    left = materialize(left)
-    right = materialize(right) if right is not None else None
+    finite = is_finite("x") & is_finite("y")
+    left = materialize(left.where(finite))
+    right = materialize(right.where(finite)) if right is not None else None
     a = _cells(left.select(F.col("x").alias("_ax"), F.col("y").alias("_ay"), F.col("w").alias("_aw"),
                            F.col("x"), F.col("y")), size)
     src = left if right is None else right
@@ -220,7 +221,12 @@ def count_close_pairs_by_radius(weighted: DataFrame, radii, **options) -> DataFr
     wanted = sorted({float(r) for r in radii})
     if not wanted or wanted[0] <= 0:
         raise ValueError("radii must be positive")
-    pairs = close_location_pairs(weighted, radius=wanted[-1], **options)
+    return sum_by_radius(close_location_pairs(weighted, radius=wanted[-1], **options), wanted)
+
+
+def sum_by_radius(pairs: DataFrame, radii: list[float]) -> DataFrame:
+    """``(radius, close_pairs)``: found location pairs nearer than each radius, by their weights."""
+    wanted = sorted(radii)
     d = planar_distance("ax", "ay", "bx", "by")
     w = F.col("aw").cast("long") * F.col("bw").cast("long")
     sums = [F.coalesce(F.sum(F.when(d < F.lit(r), w)), F.lit(0)).cast("long").alias(f"_r{i}")

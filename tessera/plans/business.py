@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import search
 from tessera.session import read_table, run_folder
 from tessera.sources.readers import read_business_records
-from tessera.sources.writers import guard_not_reading, write_lines
+from tessera.sources.writers import guard_not_reading, read_snapshot, write_lines, write_table
 
 CITY = "Phoenix"
 MIN_REVIEWS = 25
@@ -39,46 +39,51 @@ def load_business_json_lines(spark: SparkSession, paths: str | list[str]) -> Dat
     return read_business_records(spark, paths, wrapped=False)
 
 
-def business_by_city_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def business_by_city_json_lines(spark: SparkSession, paths: str | list[str], out: str | None = None) -> DataFrame:
     """The Phoenix city search straight from JSON Lines business documents."""
-    out = run_folder(spark, "business_by_city_json_lines")
+    out = out or run_folder(spark, "business_by_city_json_lines")
     return city_search(load_business_json_lines(spark, paths), CITY, MIN_REVIEWS, f"{out}/lines")
 
 
-def business_by_location_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def business_by_location_json_lines(spark: SparkSession, paths: str | list[str], out: str | None = None) -> DataFrame:
     """The category and distance-ring search straight from JSON Lines business documents."""
-    out = run_folder(spark, "business_by_location_json_lines")
+    out = out or run_folder(spark, "business_by_location_json_lines")
     return location_search(load_business_json_lines(spark, paths), CATEGORIES, LOCATION, *RING, f"{out}/names")
 
 
+def _stored_rows(rows: DataFrame, out_path: str) -> DataFrame:
+    """Compute the rows of a search once, into a table beside its text output."""
+    return read_snapshot(rows.sparkSession, write_table(rows, f"{out_path}_rows"), schema=rows.schema)
+
+
 def city_search(records: DataFrame, city: str, min_reviews: int, out_path: str) -> DataFrame:
     """Write the city-search lines as text (replacing old output) and return them.
 
-    A line may hold newlines from the address, so the rows are returned from
-    the search itself rather than by splitting the written text again.
+    A line may hold newlines from the address, so the rows are also stored as
+    a table, from which the text is written and the result read.
     """
-    lines = search.by_city(records, city, min_reviews)
+    lines = _stored_rows(search.by_city(records, city, min_reviews), out_path)
     write_lines(lines, "line", out_path)
     return lines
 
 
-def business_by_city(spark: SparkSession, folder: str) -> DataFrame:
+def business_by_city(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Lines of businesses in Phoenix with at least 25 reviews."""
-    out = run_folder(spark, "business_by_city")
+    out = out or run_folder(spark, "business_by_city")
     return city_search(_records(spark, folder), CITY, MIN_REVIEWS, f"{out}/lines")
 
 
 def location_search(records: DataFrame, categories: Sequence[str], location: Sequence, lo: float, hi: float,
                     out_path: str) -> DataFrame:
     """Write upper-cased names of matches as text (replacing old output) and return them."""
-    names = search.by_location(records, categories, location, lo, hi)
+    names = _stored_rows(search.by_location(records, categories, location, lo, hi), out_path)
     write_lines(names, "name_upper", out_path)
     return names
 
 
-def business_by_location(spark: SparkSession, folder: str) -> DataFrame:
+def business_by_location(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Names of businesses in Fashion, Food or Cafes 10 to 20 miles from the location."""
-    out = run_folder(spark, "business_by_location")
+    out = out or run_folder(spark, "business_by_location")
     return location_search(_records(spark, folder), CATEGORIES, LOCATION, *RING, f"{out}/names")
 
 
@@ -103,16 +108,19 @@ def business_record_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_search_batch(records: DataFrame, searches: Sequence[tuple[str, int]], out_path: str) -> DataFrame:
-    """Answer many city searches in one pass; one text folder per search index."""
-    lines = search.by_city_batch(records, searches)
+    """Answer many city searches in one pass; one text folder per search index, also without matches."""
+    lines = _stored_rows(search.by_city_batch(records, searches), out_path)
     guard_not_reading(lines, out_path)
     lines.write.mode("overwrite").partitionBy("search_index").text(out_path)
+    matched = {r["search_index"] for r in lines.select("search_index").distinct().collect()}
+    for index in set(range(len(searches))) - matched:
+        lines.where("false").select("line").write.mode("overwrite").text(f"{out_path}/search_index={index}")
     return lines
 
 
-def business_by_city_batch(spark: SparkSession, folder: str) -> DataFrame:
+def business_by_city_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The four city searches of :data:`CITY_SEARCHES` in one pass."""
-    out = run_folder(spark, "business_by_city_batch")
+    out = out or run_folder(spark, "business_by_city_batch")
     return city_search_batch(_records(spark, folder), CITY_SEARCHES, f"{out}/lines")
 
 

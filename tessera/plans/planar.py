@@ -60,9 +60,14 @@ def proximity_job(points_source: DataFrame, envelopes_source: DataFrame, folder:
     )
 
 
+def _stored_points(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "planar_points")
+    return ingest(read_table(spark, folder, "plane_points"), POINT_COLS, POINT_THRESHOLD, f"{out}/points")
+
+
 def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     out = run_folder(spark, "planar")
-    points = ingest(read_table(spark, folder, "plane_points"), POINT_COLS, POINT_THRESHOLD, f"{out}/points")
+    points = _stored_points(spark, folder)
     envelopes = ingest(read_table(spark, folder, "plane_envelopes"), ENVELOPE_COLS, ENVELOPE_THRESHOLD,
                        f"{out}/envelopes")
     return points, envelopes
@@ -101,9 +106,7 @@ def close_pairs_distinct_in_envelopes(spark: SparkSession, folder: str) -> DataF
 
 def close_pairs_all_points(spark: SparkSession, folder: str) -> DataFrame:
     """Unordered close pairs among all stored points."""
-    points, _ = _stored(spark, folder)
-    finite = points.where(~F.isnan("x") & ~F.isnan("y"))
-    return px.count_close_pairs(px.locations(finite), radius=RADIUS)
+    return px.count_close_pairs(px.locations(_stored_points(spark, folder)), radius=RADIUS)
 
 
 def close_pairs_radius_sweep(spark: SparkSession, folder: str, radii=SWEEP_RADII) -> DataFrame:

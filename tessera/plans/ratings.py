@@ -145,20 +145,20 @@ def store_row_fragments(df: DataFrame, scheme: frag.HorizontalScheme, path: str)
     return read_snapshot(df.sparkSession, path, schema=tagged.schema)
 
 
-def write_rating_fragments(spark: SparkSession, folder: str) -> DataFrame:
+def write_rating_fragments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store scheme B3 partitioned by fragment and read it back."""
-    out = run_folder(spark, "rating_fragments")
+    out = out or run_folder(spark, "rating_fragments")
     stored = store_row_fragments(_ratings(spark, folder), frag.B3, f"{out}/fragments")
     return stored.select("fragment", *COLS)
 
 
-def fragments_above(spark: SparkSession, folder: str) -> DataFrame:
+def fragments_above(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Distinct ratings above 4 from the stored B3 fragments, reading only f3.
 
     The declared ranges of f1 (< 3) and f2 (2.5..4] cannot hold a rating
     above 4, so the fragment filter prunes their partitions at the scan.
     """
-    out = run_folder(spark, "rating_fragments")
+    out = out or run_folder(spark, "rating_fragments")
     stored = store_row_fragments(_ratings(spark, folder), frag.B3, f"{out}/fragments")
     equals, above = LOOKUPS["ratings_above"]
     cond = rt.row_condition(equals=equals, above=above)
@@ -181,9 +181,9 @@ def store_hybrid_fragments(df: DataFrame, scheme: frag.HybridScheme, folder: str
     return reduce(DataFrame.unionByName, rows)
 
 
-def write_hybrid_fragments(spark: SparkSession, folder: str) -> DataFrame:
+def write_hybrid_fragments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the three B2 fragments as separate tables with their own columns."""
-    out = run_folder(spark, "hybrid_fragments")
+    out = out or run_folder(spark, "hybrid_fragments")
     return store_hybrid_fragments(_ratings(spark, folder), frag.B2, out)
 
 
@@ -402,9 +402,9 @@ def audit_fragment_store(source: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def audit_stored_fragments(spark: SparkSession, folder: str) -> DataFrame:
+def audit_stored_fragments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Completeness, disjointness and reconstruction of the stored fragments."""
-    out = run_folder(spark, "stored_fragment_audit")
+    out = out or run_folder(spark, "stored_fragment_audit")
     source = _ratings(spark, folder)
     store_all_fragments(source, out)
     return audit_fragment_store(source, out)
@@ -454,9 +454,9 @@ def load_rating_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFra
     return good, bad, {"good": int(counts["good"]), "bad": int(counts["bad"])}
 
 
-def parse_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+def parse_rating_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed ratings of the raw lines that parse; bad lines go to a quarantine."""
-    out = run_folder(spark, "rating_lines")
+    out = out or run_folder(spark, "rating_lines")
     good, _, _ = load_rating_lines(_lines(spark, folder), out)
     return good
 
@@ -499,9 +499,9 @@ def fragment_study(lines: DataFrame, folder: str) -> DataFrame:
     return spark.createDataFrame(sizes, "scheme string, fragment string, row_count bigint")
 
 
-def ratings_fragment_study(spark: SparkSession, folder: str) -> DataFrame:
+def ratings_fragment_study(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the whole ratings study on the raw lines; report stored fragment sizes."""
-    out = run_folder(spark, "ratings_study")
+    out = out or run_folder(spark, "ratings_study")
     return fragment_study(_lines(spark, folder), out)
 
 

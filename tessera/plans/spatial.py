@@ -26,7 +26,7 @@ from tessera.sources.readers import (
     read_points,
     round_to_real,
 )
-from tessera.sources.writers import read_snapshot, write_csv, write_lines, write_table
+from tessera.sources.writers import name_table, read_snapshot, write_csv, write_lines, write_table
 
 POINT_COLS = ("point_id", "longitude", "latitude")
 RECT_COLS = ("rect_id", "longitude1", "latitude1", "longitude2", "latitude2")
@@ -59,20 +59,20 @@ def count_points_in_rectangles(points: DataFrame, rects: DataFrame) -> DataFrame
     return spatial.count_points_per_box(spatial.valid_points(points), boxes)
 
 
-def points_per_rectangle(spark: SparkSession, folder: str) -> DataFrame:
+def points_per_rectangle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Points strictly inside each distinct rectangle geometry, ascending by count.
 
     Stores the ``(x1, y1, x2, y2, count_points)`` table and a text file of
     the counts alone, then returns the stored rows in ascending order.
     """
-    out = run_folder(spark, "points_per_rectangle")
+    out = out or run_folder(spark, "points_per_rectangle")
     counts = count_points_in_rectangles(_points(spark, folder), _rects(spark, folder))
     return publish_counts(counts, f"{out}/counts", f"{out}/counts_text")
 
 
-def points_per_rectangle_real(spark: SparkSession, folder: str) -> DataFrame:
+def points_per_rectangle_real(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """As :func:`points_per_rectangle` after rounding coordinates to 32-bit floats."""
-    out = run_folder(spark, "points_per_rectangle_real")
+    out = out or run_folder(spark, "points_per_rectangle_real")
     points = _points(spark, folder).select(
         "point_id", round_to_real("longitude").alias("longitude"), round_to_real("latitude").alias("latitude")
     )
@@ -128,8 +128,9 @@ def store_spatial_fragments(points: DataFrame, rects: DataFrame, folder: str, sp
     own holding the source columns only (see :func:`fragment_table_path`),
     so each row is written once, and reading the parent folder gives all
     four fragments with their quadrant.  An empty quadrant gets an empty
-    table with the right schema.  Sizes come from one grouped count per
-    input.
+    table with the right schema.  The eight tables can then be read by their
+    names, ``spark.table("pointsFragment1")`` for one; tables that an earlier
+    run named so are replaced.  Sizes come from one grouped count per input.
     """
     spark = points.sparkSession
     tagged = {
@@ -145,6 +146,7 @@ def store_spatial_fragments(points: DataFrame, rects: DataFrame, folder: str, sp
         for q in range(1, 5):
             if not sizes.get(q):
                 write_table(spark.createDataFrame([], df.drop("quadrant").schema), fragment_table_path(folder, prefix, q))
+            name_table(spark, f"{prefix}{q}", fragment_table_path(folder, prefix, q), df.drop("quadrant").schema)
             rows.append((f"{prefix}{q}", int(sizes.get(q, 0))))
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
@@ -154,13 +156,13 @@ def read_spatial_fragments(spark: SparkSession, folder: str, prefix: str, schema
     return read_snapshot(spark, f"{folder}/{prefix}", schema=schema)
 
 
-def write_spatial_fragments(spark: SparkSession, folder: str, split=DEFAULT_SPLIT) -> DataFrame:
+def write_spatial_fragments(spark: SparkSession, folder: str, split=DEFAULT_SPLIT, out: str | None = None) -> DataFrame:
     """Store the eight quadrant tables and return their row counts."""
-    out = run_folder(spark, "spatial_fragments")
+    out = out or run_folder(spark, "spatial_fragments")
     return store_spatial_fragments(_points(spark, folder), _rects(spark, folder), out, split)
 
 
-def points_per_rectangle_quadrants(spark: SparkSession, folder: str, split=DEFAULT_SPLIT) -> DataFrame:
+def points_per_rectangle_quadrants(spark: SparkSession, folder: str, split=DEFAULT_SPLIT, out: str | None = None) -> DataFrame:
     """Counts per box computed within each stored quadrant fragment, then merged.
 
     Stores the eight fragment tables, joins each point fragment with the
@@ -168,7 +170,7 @@ def points_per_rectangle_quadrants(spark: SparkSession, folder: str, split=DEFAU
     equi-join key, so the four joins are one plan), sums per box, stores the
     count table and the ascending count file.
     """
-    out = run_folder(spark, "points_per_rectangle_quadrants")
+    out = out or run_folder(spark, "points_per_rectangle_quadrants")
     points, rects = _points(spark, folder), _rects(spark, folder)
     store_spatial_fragments(points, rects, out, split)
     quadrant = [T.StructField("quadrant", T.IntegerType())]
@@ -210,7 +212,8 @@ def approx_distinct_locations_per_rect(spark: SparkSession, folder: str, rsd: fl
     points = spatial.valid_points(_points(spark, folder)).select("longitude", "latitude")
     boxes = spatial.boxes_from_corners(_rects(spark, folder)).distinct()
     if rsd is None:
-        pairs = containment_join(points.distinct(), boxes, x="longitude", y="latitude")
+        pairs = containment_join(points.distinct(), boxes, x="longitude", y="latitude",
+                                 distinct_by=("longitude", "latitude"))
         agg = F.count(F.lit(1)).cast("double")
     else:
         pairs = containment_join(points, boxes, x="longitude", y="latitude")
@@ -364,7 +367,7 @@ def points_per_rectangle_csv(spark: SparkSession, points_path: str, rects_path:
     return count_points_in_rectangles(points, rects)
 
 
-def points_per_rectangle_json_lines(spark: SparkSession, points_path: str, rects_path: str) -> DataFrame:
+def points_per_rectangle_json_lines(spark: SparkSession, points_path: str, rects_path: str, out: str | None = None) -> DataFrame:
     """:func:`points_per_rectangle` over JSON Lines inputs, stored and ascending.
 
     Points are ``{"point_id", "longitude", "latitude"}`` objects and
@@ -372,7 +375,7 @@ def points_per_rectangle_json_lines(spark: SparkSession, points_path: str, rects
     "latitude2"}`` objects, one per line, so both inputs split into many
     tasks however large the files are.
     """
-    out = run_folder(spark, "points_per_rectangle_json_lines")
+    out = out or run_folder(spark, "points_per_rectangle_json_lines")
     points = read_json_lines(spark, points_path, GEO_POINT_SCHEMA)
     rects = read_json_lines(spark, rects_path, GEO_RECT_SCHEMA)
     counts = count_points_in_rectangles(points, rects)

@@ -1,9 +1,11 @@
 """Working folders and table lookup.
 
 Jobs that store intermediate or final tables put them under the shared folder
-that the cluster names in ``spark.checkpoint.dir``.  When a session has no
-such folder (a laptop or a unit test), one is created once and registered as
-the checkpoint directory, so ``DataFrame.checkpoint()`` works as well.
+that the cluster names in ``spark.checkpoint.dir``.  When a session on one
+machine has no such folder (a laptop or a unit test), one is created once and
+registered as the checkpoint directory, so ``DataFrame.checkpoint()`` works as
+well.  On a cluster a missing setting is an error: executors would each write
+to a disk of their own.
 """
 
 from __future__ import annotations
@@ -18,13 +20,15 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared working root, creating a local one only if unset."""
+    """Return the shared working root; a local session without one gets a new folder."""
     sc = spark.sparkContext
     root = sc.getConf().get(_CONF_KEY, None) or spark.conf.get(_CONF_KEY, None)
     if not root:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_CONF_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tessera-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -16,6 +16,10 @@ fails the job instead of being dropped silently.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,28 +119,59 @@ def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.Struct
 
 
 def read_csv_inferred(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Headerless CSV with types inferred from the data, named by position."""
+    """Headerless CSV with types inferred from the data, named by position.
+
+    Input without any row has no types to infer; its columns are doubles.
+    """
     df = (
         spark.read.option("header", "false")
         .option("inferSchema", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    if not df.columns:
+        return spark.createDataFrame([], T.StructType([T.StructField(n, T.DoubleType()) for n in names]))
     return df.toDF(*names)
 
 
+_BUSINESS_ARROW = pa.schema(
+    [(f, pa.string()) for f in ("business_id", "name", "full_address", "city", "state")]
+    + [("review_count", pa.int32())]
+    + [(f, pa.float64()) for f in ("stars", "latitude", "longitude")]
+    + [("categories", pa.list_(pa.string()))]
+)
+
+
+def _wrapped_documents(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Typed rows of whole ``{"BusinessRecords": [...]}`` texts; anything else in a text raises an error."""
+    for batch in files:
+        for text in batch.column(0).to_pylist():
+            documents = json.loads(text)["BusinessRecords"]
+            if not isinstance(documents, list):
+                raise ValueError("BusinessRecords must be an array")
+            for document in documents:
+                for field in ("stars", "latitude", "longitude"):
+                    # JSON has no such numbers, so writers quote them.
+                    if document.get(field) in ("NaN", "Infinity", "-Infinity"):
+                        document[field] = float(document[field])
+            for start in range(0, len(documents), 10_000):
+                yield pa.RecordBatch.from_pylist(documents[start : start + 10_000], schema=_BUSINESS_ARROW)
+
+
 def read_business_records(spark: SparkSession, path: str | list[str], *, wrapped: bool = True) -> DataFrame:
     """Business documents, one row per document.
 
     ``wrapped`` files hold one JSON object ``{"BusinessRecords": [...]}``
     each (read whole, so one file is one task); otherwise the input is JSON
-    Lines with one document per line, which splits for large inputs.  A file
-    that is not valid JSON or a field of the wrong type fails the job.
+    Lines with one document per line, which splits for large inputs.  A
+    wrapped file that is not one valid JSON object, has no ``BusinessRecords``
+    or has a field of the wrong type fails the job.
     """
     if wrapped:
-        schema = T.StructType([T.StructField("BusinessRecords", T.ArrayType(BUSINESS_SCHEMA))])
-        df = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
-        return df.select(F.inline("BusinessRecords"))
+        # Spark's own reader stops after the first object of a file and turns
+        # numbers into text, so the files are parsed strictly here.
+        files = spark.read.text(path, wholetext=True).select("value")
+        return files.mapInArrow(_wrapped_documents, BUSINESS_SCHEMA)
     return spark.read.schema(BUSINESS_SCHEMA).option("mode", "FAILFAST").json(path)
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class OverwriteOwnInputError(ValueError):
@@ -65,6 +66,20 @@ def read_snapshot(spark, path: str, *, fmt: str = "parquet", schema=None) -> Dat
     return reader.load(path)
 
 
+def name_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
+    """Make the Parquet table stored at ``path`` readable as ``name``, and read it by that name.
+
+    An earlier table of this name is replaced if its files lie at a path of
+    their own; they stay there.  A table whose files the catalog manages is
+    not replaced, since that would delete them.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a table that the catalog manages; choose another name")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    return spark.table(name)
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Headerless CSV folder; NULL becomes an empty field."""
     guard_not_reading(df, path)

@@ -239,41 +239,41 @@ def points_per_rectangle_stream(points: DataFrame, rects: DataFrame, folder: str
 # ------------------------------------------------- jobs over a table folder
 
 
-def stream_points_per_rectangle(spark: SparkSession, folder: str) -> DataFrame:
+def stream_points_per_rectangle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per-box counts kept current while ``geo_points`` arrives as a stream."""
-    out = run_folder(spark, "stream_points_per_rectangle")
+    out = out or run_folder(spark, "stream_points_per_rectangle")
     rects = read_table(spark, folder, "geo_rects")
     return points_per_rectangle_stream(table_stream(spark, folder, "geo_points"), rects, out, f"{out}/_checkpoint")
 
 
-def stream_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rating_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Raw rating lines parsed into stored ratings and a quarantine as they arrive."""
-    out = run_folder(spark, "stream_rating_lines")
+    out = out or run_folder(spark, "stream_rating_lines")
     return rating_lines_stream(table_stream(spark, folder, "rating_lines"), out, f"{out}/_checkpoint")
 
 
-def stream_ratings_to_fragments(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ratings_to_fragments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Arriving ratings routed into the stored B3 fragments."""
-    out = run_folder(spark, "stream_ratings_to_fragments")
+    out = out or run_folder(spark, "stream_ratings_to_fragments")
     rows = table_stream(spark, folder, "movie_ratings").select(*rt.RATING_COLS)
     return ratings_to_fragments_stream(rows, f"{out}/fragments", f"{out}/_checkpoint")
 
 
-def stream_ingest_points(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_points(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Arriving planar points above the threshold appended to the stored table."""
-    out = run_folder(spark, "stream_ingest_points")
+    out = out or run_folder(spark, "stream_ingest_points")
     return ingest_points_stream(table_stream(spark, folder, "plane_points"), f"{out}/points", f"{out}/_checkpoint")
 
 
-def stream_business_by_city(spark: SparkSession, folder: str) -> DataFrame:
+def stream_business_by_city(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """City-search lines emitted as business records arrive."""
-    out = run_folder(spark, "stream_business_by_city")
+    out = out or run_folder(spark, "stream_business_by_city")
     return business_by_city_stream(table_stream(spark, folder, "business_records"), out, f"{out}/_checkpoint")
 
 
-def stream_close_pairs_in_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_close_pairs_in_envelopes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Close-pair count of contained points kept current as planar points arrive."""
-    out = run_folder(spark, "stream_close_pairs")
+    out = out or run_folder(spark, "stream_close_pairs")
     envelopes = planar.ingest(read_table(spark, folder, "plane_envelopes"), planar.ENVELOPE_COLS,
                               planar.ENVELOPE_THRESHOLD, f"{out}/envelopes")
     points = table_stream(spark, folder, "plane_points")

@@ -90,3 +90,9 @@ def test_radius_sweep_equals_brute_force_per_radius(spark):
     assert got == {r: _brute_count(elements, r) for r in (0.5, 1.0, 2.0, 4.0)}
     listed = px.list_close_pairs(w, radius=1.0).count()
     assert listed == 2 * _brute_count(elements, 1.0)
+
+
+def test_far_and_infinite_points_pair_only_with_near_ones(spark):
+    inf = float("inf")
+    points = spark.createDataFrame([(1e300, 5.0), (1e300, 6.0), (inf, 5.0), (inf, 6.0), (3.0, 3.0)], "x double, y double")
+    assert px.count_close_pairs(px.locations(points)).first().close_pairs == 1

@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tessera.sources import readers, writers
 
@@ -83,3 +84,24 @@ def test_rating_text_files_parse_like_the_table(spark, scratch_dir):
     from_file = rt.good_ratings(rt.parse_lines(readers.read_rating_text(spark, out))).collect()
     from_table = rt.good_ratings(rt.parse_lines(keep)).collect()
     assert bag(from_file) == bag(from_table) and from_file
+
+
+# Wrapped documents made up for this test, each broken in its own way.
+@pytest.mark.parametrize("text", [
+    '{"BusinessRecords": [{"name": "a"}]} {"BusinessRecords": [{"name": "b"}]}',
+    '{"BusinessRecords": [{"name": "a"}]} tail',
+    '{"Records": [{"name": "a"}]}',
+    '{"BusinessRecords": [{"name": 5}]}',
+])
+def test_malformed_wrapped_documents_fail_the_job(spark, scratch_dir, text):
+    path = os.path.join(scratch_dir, "records.json")
+    with open(path, "w") as file:
+        file.write(text)
+    with pytest.raises(PySparkException):
+        readers.read_business_records(spark, path).collect()
+
+
+def test_empty_csv_gives_no_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "points")
+    spark.createDataFrame([], "x double, y double").write.csv(path)
+    assert readers.read_csv_inferred(spark, path, ["x", "y"]).where("x > 500").count() == 0
