@@ -157,7 +157,7 @@ def point_cells(points: DataFrame, plan: GridPlan, x: str, y: str) -> DataFrame:
     return points.select("*", F.inline(F.array(*keys)))
 
 
-def _salted(point_keys: DataFrame, box_keys: DataFrame, rows_per_task: int, distinct_by: tuple[str, ...],
+def _salted(point_keys: DataFrame, box_keys: DataFrame, rows_per_task: int, distinct_by: tuple[str, ...] = (),
             hot_rows: int = DEFAULT_BROADCAST_ROWS):
     """Spread hot cells over several join keys (shuffle strategy only)."""
     hot = (
