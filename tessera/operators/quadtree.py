@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_number
-from tessera.session import run_folder
+from tessera.session import materialize, run_folder
 from tessera.sources.writers import read_snapshot, write_table
 
 _BITS = 30
@@ -61,11 +61,19 @@ def _exact_index(value: Column, width: float, east_inclusive: bool) -> Column:
 
 
 def with_deep_index(points: DataFrame, x: str, y: str, bits: int = _BITS) -> DataFrame:
-    """Add ``_ix``/``_iy``: the cell column and row at depth ``bits``, clamped."""
+    """Add ``_ix``/``_iy``: the cell column and row at depth ``bits``.
+
+    Points outside the root cell, infinitely far ones included, count to the
+    cells at its edge.
+    """
     n = 1 << bits
     half = n // 2
-    ix = _exact_index(F.col(x), 360.0 / n, True) + half
-    iy = _exact_index(F.col(y), 180.0 / n, False) + half
+
+    def within(c: str, most: float) -> Column:
+        return F.least(F.greatest(F.col(c), F.lit(-most)), F.lit(most))
+
+    ix = _exact_index(within(x, 180.0), 360.0 / n, True) + half
+    iy = _exact_index(within(y, 90.0), 180.0 / n, False) + half
 
     def clamp(c: Column) -> Column:
         return F.least(F.greatest(c, F.lit(0)), F.lit(n - 1)).cast("long")
@@ -146,7 +154,7 @@ def quadtree_cells(
     while depth < max_depth:
         block = list(range(depth, min(depth + depths_per_pass, max_depth)))
         parent_rows = over_sizes[depth - 1] if parent is not None else 0
-        over = _over_cells(indexed, block, parent, parent_rows, capacity).checkpoint()
+        over = materialize(_over_cells(indexed, block, parent, parent_rows, capacity))
         passes.append(over)
         found = {r["depth"]: r["n"] for r in over.groupBy("depth").agg(F.count(F.lit(1)).alias("n")).collect()}
         for d in block:

@@ -1,7 +1,7 @@
 """Streaming jobs over append-only inputs, safe to stop and restart.
 
-Inputs are read with the file stream source (new files in a folder, here
-Parquet files selected by a name pattern).  Outputs are exactly-once:
+Inputs are read with the file stream source (part files added to the folder of
+a Parquet table).  Outputs are exactly-once:
 
 * single-output jobs use the file sink, whose commit log under the
   checkpoint makes a replayed batch invisible until committed;
@@ -34,21 +34,18 @@ from tessera.session import read_table, run_folder
 from tessera.sources.writers import read_snapshot, write_table
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1, schema=None) -> DataFrame:
-    """Stream of the Parquet files of ``folder`` whose names start with ``name``.
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1000, schema=None) -> DataFrame:
+    """Stream of the Parquet table ``name`` in ``folder``: one file, or a folder to which part files are added.
 
-    Without ``schema`` it is taken from the files present when the stream is
-    defined.
+    At most ``max_files`` files make up a batch.  Without ``schema`` it is
+    taken from the files present when the stream is defined.
     """
-    pattern = f"{name}*.parquet"
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+        schema = read_table(spark, folder, name).schema
+    # Spark streams a table that is a single file only if its path is a
+    # pattern; this one matches the exact name.
+    path = f"{folder.rstrip('/')}/{name}[.]parquet"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def _run(writer, trigger: dict | None):

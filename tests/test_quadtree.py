@@ -32,6 +32,8 @@ def test_leaves_match_recursive_split(spark):
     pts = [(i, rng.uniform(-74.3, -73.7), rng.uniform(40.4, 41.0)) for i in range(300)]
     pts += [(1000 + i, -73.98, 40.75) for i in range(12)]
     pts += [(2000, 0.0, 0.0), (2001, 180.0, 90.0), (2002, -180.0, -90.0), (2003, 0.0, 45.0), (2004, 90.0, 0.0)]
+    # Far outside the root cell, and infinitely far.
+    pts += [(2005, 1e300, 10.0), (2006, float("inf"), 40.7), (2007, -73.9, float("-inf"))]
     df = spark.createDataFrame(pts + [(3000, None, 1.0), (3001, float("nan"), 2.0)],
                                "point_id long, longitude double, latitude double")
     got = {r.point_id: r.cell for r in quadtree_cells(df, capacity=10, depths_per_pass=3).collect()}

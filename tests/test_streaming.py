@@ -18,24 +18,27 @@ def _split(table: str, parts: int, source: str) -> list[str]:
     step = (data.num_rows + parts - 1) // parts
     staged = []
     for i in range(parts):
+        # Beside the table, under a similar name, until it is published.
         path = os.path.join(source, f"{table}_{i}.parquet")
-        pq.write_table(data.slice(i * step, step), path + ".tmp")
+        pq.write_table(data.slice(i * step, step), path)
         staged.append(path)
     return staged
 
 
-def _publish(paths):
+def _publish(paths, table):
+    folder = os.path.join(os.path.dirname(paths[0]), f"{table}.parquet")
+    os.makedirs(folder, exist_ok=True)
     for p in paths:
-        os.replace(p + ".tmp", p)
+        os.replace(p, os.path.join(folder, os.path.basename(p)))
 
 
 def _two_runs(spark, scratch_dir, table, run):
     source = os.path.join(scratch_dir, "source")
     os.makedirs(source)
     staged = _split(table, 3, source)
-    _publish(staged[:2])
+    _publish(staged[:2], table)
     first = run(jobs.table_stream(spark, source, table)).collect()
-    _publish(staged[2:])
+    _publish(staged[2:], table)
     second = run(jobs.table_stream(spark, source, table)).collect()
     return first, second
 
@@ -83,7 +86,19 @@ def test_rating_lines_stream_keeps_every_line_once(spark, scratch_dir):
     assert Counter(r.line for r in quarantine) == Counter(r.line for r in rt.rejected_lines(parsed).collect())
 
 
-def test_fragment_and_ingest_streams_equal_batch(spark, scratch_dir):
+def test_ingest_stream_appends_each_point_above_the_threshold_once(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+
+    def run(stream):
+        return jobs.ingest_points_stream(stream, f"{out}/points", f"{out}/_ck")
+
+    first, second = _two_runs(spark, scratch_dir, "plane_points", run)
+    points = read_table(spark, data_dir(), "plane_points").select("x", "y")
+    assert bag(second) == bag(points.where(px.all_above(["x", "y"], planar.POINT_THRESHOLD)).collect())
+    assert 0 < len(first) < len(second)
+
+
+def test_fragment_stream_equals_batch(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
 
     def frags(stream):
@@ -100,7 +115,7 @@ def test_close_pairs_stream_finds_pairs_across_tiles_and_batches(spark, scratch_
     import pyarrow as pa
 
     source = os.path.join(scratch_dir, "source")
-    os.makedirs(source)
+    os.makedirs(os.path.join(source, "pts.parquet"))
     # Tiles are 128 units wide at radius 2: x = 639.5 and 640.5 lie in
     # neighbouring tiles, (700, 700) in a far one.
     batches = [
@@ -110,11 +125,12 @@ def test_close_pairs_stream_finds_pairs_across_tiles_and_batches(spark, scratch_
     ]
     for i, rows in enumerate(batches):
         table = pa.table({"x": [r[0] for r in rows], "y": [r[1] for r in rows]})
-        pq.write_table(table, os.path.join(source, f"pts_{i}.parquet"))
+        pq.write_table(table, os.path.join(source, "pts.parquet", f"part_{i}.parquet"))
     envelopes = spark.createDataFrame([(501.0, 501.0, 999.0, 999.0)],
                                       "column_1 double, column_2 double, column_3 double, column_4 double")
     out = os.path.join(scratch_dir, "out")
-    got = jobs.close_pairs_stream(jobs.table_stream(spark, source, "pts"), envelopes, out, f"{out}/_ck").first()
+    stream = jobs.table_stream(spark, source, "pts", max_files=1)
+    got = jobs.close_pairs_stream(stream, envelopes, out, f"{out}/_ck").first()
     every = [p for rows in batches for p in rows]
     expected = px.count_close_pairs(px.locations(spark.createDataFrame(every, "x double, y double"))).first()
     assert got.close_pairs == expected.close_pairs > 0
