@@ -202,3 +202,8 @@ def quadtree_cells(
         result.withColumn("_leaf", leaf)
         .select(id_col, F.when(F.col("_leaf") == 0, F.lit("")).otherwise(path).alias("cell"))
     )
+
+
+def leaf_sizes(cells: DataFrame) -> DataFrame:
+    """``(cell, depth, points)`` for each leaf in the result of :func:`quadtree_cells`."""
+    return cells.groupBy("cell").agg(F.count(F.lit(1)).alias("points")).select("cell", F.length("cell").alias("depth"), "points")

@@ -200,6 +200,15 @@ def quadtree_fragment_points(spark: SparkSession, folder: str, capacity: int = 1
     return quadtree.quadtree_cells(_points(spark, folder), capacity=capacity)
 
 
+def quadtree_leaf_sizes(spark: SparkSession, folder: str, capacity: int = 1000) -> DataFrame:
+    """Points in each quadtree leaf that holds any.
+
+    Confirms the split: only leaves of the greatest depth may hold more than
+    ``capacity`` points.
+    """
+    return quadtree.leaf_sizes(quadtree_fragment_points(spark, folder, capacity))
+
+
 def approx_distinct_locations_per_rect(spark: SparkSession, folder: str, rsd: float | None = None) -> DataFrame:
     """Distinct point locations strictly inside each distinct box.
 

@@ -1,8 +1,9 @@
 """Quadtree leaves against a direct recursive split."""
 
 import random
+from collections import Counter
 
-from tessera.operators.quadtree import quadtree_cells
+from tessera.operators.quadtree import leaf_sizes, quadtree_cells
 
 
 def _recursive(points, capacity, max_depth):
@@ -36,8 +37,12 @@ def test_leaves_match_recursive_split(spark):
     pts += [(2005, 1e300, 10.0), (2006, float("inf"), 40.7), (2007, -73.9, float("-inf"))]
     df = spark.createDataFrame(pts + [(3000, None, 1.0), (3001, float("nan"), 2.0)],
                                "point_id long, longitude double, latitude double")
-    got = {r.point_id: r.cell for r in quadtree_cells(df, capacity=10, depths_per_pass=3).collect()}
+    cells = quadtree_cells(df, capacity=10, depths_per_pass=3)
+    got = {r.point_id: r.cell for r in cells.collect()}
     assert got == _recursive(pts, 10, 30)
+    sizes = leaf_sizes(cells).collect()
+    assert {r.cell: r.points for r in sizes} == Counter(got.values())
+    assert all(r.depth == len(r.cell) and (r.points <= 10 or r.depth == 30) for r in sizes)
 
 
 def test_small_input_stays_in_the_root(spark):
