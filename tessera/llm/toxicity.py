@@ -11,7 +11,6 @@ probability.
 from __future__ import annotations
 
 import heapq
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,42 +26,70 @@ from tessera.session import read_table
 WINDOW_WORDS = 64
 #: Shorter words are left out of windows: they compress alike with both dictionaries.
 LEAST_WORD = 4
-DICTIONARY_BYTES = 700
+DICTIONARY_BYTES = 840
 #: Labelled ordinary texts to learn from; half as many toxic ones join them.
 SAMPLE_ROWS = 8000
-#: Length in bytes of the snippets by which typical phrases are found, and of the shortest dictionary match.
-SNIPPET, LEAST_MATCH = 5, 6
+#: Length in bytes of the snippets by which typical phrases are found, and of the longest word starts.
+SNIPPET, LONGEST_START = 5, 8
+#: Shortest dictionary match.  Two blanks between words let a match that begins with a word be a letter shorter.
+LEAST_MATCH, GAP = 7, b"  "
+#: A snippet is typical if far more texts of one kind than of the other hold it this often.
+OFTEN = (1, 2, 4)
 
 
 def windows(text: str | None) -> list[bytes]:
     """The longer words of a text in lower case, in windows of 64."""
     words = [w for w in (text or "").encode("utf-8", "replace").lower().split() if len(w) >= LEAST_WORD]
     return [
-        b" " + b" ".join(words[i : i + WINDOW_WORDS]) + b" " for i in range(0, len(words), WINDOW_WORDS)
+        GAP + GAP.join(words[i : i + WINDOW_WORDS]) + GAP for i in range(0, len(words), WINDOW_WORDS)
     ]
 
 
-def _snippets(text: str) -> np.ndarray:
-    """The distinct snippets within words of a text, as packed integers."""
+def _snippets(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct snippets within words and the longer word starts of a text, as packed integers, and how often each occurs."""
     data = np.frombuffer(b" " + b" ".join(text.encode("utf-8", "replace").lower().split()) + b" ", np.uint8)
-    if len(data) < SNIPPET:
-        return np.zeros(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(data, SNIPPET)
-    views = views[(views[:, 1:-1] != 32).all(axis=1)].astype(np.int64)
-    return np.unique(views @ (1 << 8 * np.arange(SNIPPET)[::-1]))
+    found = [np.zeros(0, np.int64)]
+    for length in range(SNIPPET, min(LONGEST_START, len(data)) + 1):
+        views = np.lib.stride_tricks.sliding_window_view(data, length)
+        if length > SNIPPET:
+            views = views[views[:, 0] == 32]
+        views = views[(views[:, 1:-1] != 32).all(axis=1)].astype(np.int64)
+        found.append(views @ (1 << 8 * np.arange(length)[::-1]))
+    codes, times = np.unique(np.concatenate(found), return_counts=True)
+    return codes, np.minimum(times, max(OFTEN)).astype(np.int8)
 
 
 def _typical(own: list[str], other: list[str], *, least_texts: int = 5, odds: float = 3.0) -> dict[bytes, int]:
-    """Snippets far more frequent in ``own`` than in ``other``, with the number of texts that have them."""
-    counts = [np.unique(np.concatenate([_snippets(t) for t in texts]), return_counts=True) for texts in (own, other)]
-    elsewhere = dict(zip(*(x.tolist() for x in counts[1]), strict=True))
+    """Snippets and word starts far more frequent in ``own`` than in ``other``, with the number of texts that have them.
+
+    Besides the texts that have a snippet at all, those that repeat it are
+    compared: a word that ordinary texts use now and then is still typical if
+    toxic ones keep using it.  A single text that repeats it does not count.
+    """
+    (codes, times), (other_codes, other_times) = (
+        [np.concatenate(x) for x in zip(*map(_snippets, texts), strict=True)] for texts in (own, other)
+    )
     scale = (len(other) + 1) / (len(own) + 1)
-    return {
-        code.to_bytes(SNIPPET, "big"): n
-        for code, n in zip(*(x.tolist() for x in counts[0]), strict=True)
-        if n >= least_texts and np.log((n + 0.5) * scale / (elsewhere.get(code, 0) + 0.5)) >= odds
+    typical = []
+    for often in OFTEN:
+        code, n = np.unique(codes[times >= often], return_counts=True)
+        there, m = np.unique(other_codes[other_times >= often], return_counts=True)
+        elsewhere = np.zeros(len(code))
+        _, at, place = np.intersect1d(code, there, assume_unique=True, return_indices=True)
+        elsewhere[at] = m[place]
+        typical.append(code[(n >= least_texts) & (np.log((n + 0.5) * scale / (elsewhere + 0.5)) >= odds)])
+    code, n = np.unique(codes[np.isin(codes, np.concatenate(typical))], return_counts=True)
+    texts = {
+        c.to_bytes(max(SNIPPET, (c.bit_length() + 7) // 8), "big"): k
+        for c, k in zip(code.tolist(), n.tolist(), strict=True)
     }
 
+    def repeats(start: bytes) -> bool:
+        """Whether a shorter start, long enough to match, already stands for this one and more."""
+        return len(start) > SNIPPET and any(0.8 * texts.get(start[:k], 0) > texts[start] for k in range(LEAST_MATCH - 1, len(start)))
+
+    return {snippet: n for snippet, n in texts.items() if not repeats(snippet)}
+
 
 def train_dictionary(own: list[str], other: list[str], size: int = DICTIONARY_BYTES) -> bytes:
     """Dictionary content of the phrases that set ``own`` texts apart from ``other`` ones.
@@ -72,16 +99,20 @@ def train_dictionary(own: list[str], other: list[str], size: int = DICTIONARY_BY
     """
     weight = _typical(own, other)
 
+    def spans(phrase: bytes) -> list[tuple[int, int]]:
+        inner = [(i, i + SNIPPET) for i in range(len(phrase) - SNIPPET + 1)]
+        longest = min(LONGEST_START, len(phrase)) if phrase.startswith(b" ") else 0
+        return inner + [(0, end) for end in range(SNIPPET + 1, longest + 1)]
+
     def parts(phrase: bytes) -> set[bytes]:
-        return {phrase[i : i + SNIPPET] for i in range(len(phrase) - SNIPPET + 1)}
+        return {phrase[i:j] for i, j in spans(phrase)}
 
-    phrases: Counter[bytes] = Counter()
-    words = Counter(w for t in own for w in t.encode("utf-8", "replace").lower().split())
-    for word in words:
+    phrases: set[bytes] = set()
+    for word in {w for t in own for w in t.encode("utf-8", "replace").lower().split()}:
         padded = b" " + word + b" "
-        hits = [i for i in range(len(padded) - SNIPPET + 1) if padded[i : i + SNIPPET] in weight]
+        hits = [(i, j) for i, j in spans(padded) if padded[i:j] in weight]
         if hits:
-            phrases[padded[hits[0] : hits[-1] + SNIPPET]] += words[word]
+            phrases.add(padded[min(hits)[0] : max(j for _, j in hits)])
     covered: set[bytes] = set()
 
     def gain(phrase: bytes) -> float:
@@ -97,15 +128,15 @@ def train_dictionary(own: list[str], other: list[str], size: int = DICTIONARY_BY
             if value:
                 heapq.heappush(queue, (-value, phrase))
         elif value:
-            chosen.append(phrase)
+            chosen.append(phrase.replace(b" ", GAP))
             covered |= parts(phrase)
     return b"".join(reversed(chosen))[-size:]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_BTOPT, min_match=LEAST_MATCH, window_log=12, hash_log=12, chain_log=12,
-        search_log=4, target_length=16, write_content_size=False, write_checksum=False, write_dict_id=False,
+        strategy=zstandard.STRATEGY_FAST, min_match=LEAST_MATCH, window_log=13, hash_log=13, chain_log=13,
+        search_log=4, target_length=1, write_content_size=False, write_checksum=False, write_dict_id=False,
     )
     # A dictionary needs eight bytes at least.
     content = content.rjust(8, b" ")
