@@ -24,6 +24,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_rows(docs: DataFrame) -> DataFrame:
+    """All rows as ``doc`` with a number, ``row``, that is unique and never null, whatever ids they have.
+
+    They are stored, so that every later step sees the same numbers.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc")), "rows")
+
+
 def long_array(values: Sequence[int]) -> Column:
     """A constant array of longs."""
     if not values:

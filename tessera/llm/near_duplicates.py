@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from tessera.llm.common import match_ids, stored
+from tessera.llm.common import match_ids, stored, stored_rows
 from tessera.llm.components import components
 from tessera.session import read_table
 
@@ -94,7 +94,7 @@ def chance_agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: number of shingles, a 128-bit digest of the set, and its registers."""
+    """Per document: number of shingles, a 128-bit digest of the set, its registers, and its id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
@@ -106,11 +106,12 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                    batch.column(2),
                 ],
-                names=["doc_id", "n", "digest", "registers"],
+                names=["row", "n", "digest", "registers", "doc_id"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n long, digest binary, registers binary")
+    return docs.mapInArrow(run, "row long, n long, digest binary, registers binary, doc_id long")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -120,9 +121,9 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
         known = _WordHashes()
         for batch in batches:
             sets = [shingle_hashes(t.as_py(), width, known).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["row", "shingles"])
 
-    return docs.mapInArrow(run, "doc_id long, shingles binary")
+    return docs.mapInArrow(run, "row long, shingles binary")
 
 
 @F.pandas_udf(DoubleType())
@@ -149,7 +150,7 @@ def _sided(table: DataFrame, side: str) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, unique: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough: first by estimate, then exactly."""
-    sketches = unique.select("doc_id", "n", "registers")
+    sketches = unique.select("row", "n", "registers")
     sizes_fit = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     estimate = _estimate("registers_a", "registers_b", "n_a", "n_b")
     likely = stored(
@@ -161,7 +162,7 @@ def _confirmed(pairs: DataFrame, unique: DataFrame, docs: DataFrame, width: int,
         "likely-pairs",
     )
     needed = stored(likely.select("a").union(likely.select("b")).distinct(), "needed-ids")
-    sets = stored(_sets(match_ids(docs, "doc_id", needed, "left_semi"), width), "shingle-sets")
+    sets = stored(_sets(match_ids(docs, "row", needed, "left_semi"), width), "shingle-sets")
     full = likely.join(_sided(sets, "a"), "a").join(_sided(sets, "b"), "b")
     common = full.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("both"), _common("shingles_a", "shingles_b").alias("common"))
     return stored(common.where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"), "links")
@@ -170,10 +171,10 @@ def _confirmed(pairs: DataFrame, unique: DataFrame, docs: DataFrame, width: int,
 def _parted(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
     """Rows of those buckets (``key``) that hold more than one component, with each document's ``part``."""
     if labels is None:
-        parted = rows.select("key", "doc_id", F.col("doc_id").alias("part"))
+        parted = rows.select("key", "row", F.col("row").alias("part"))
     else:
-        parted = rows.join(labels, rows["doc_id"] == labels["node"], "left").select(
-            "key", "doc_id", F.coalesce("label", "doc_id").alias("part")
+        parted = rows.join(labels, rows["row"] == labels["node"], "left").select(
+            "key", "row", F.coalesce("label", "row").alias("part")
         )
     mixed = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     return parted.join(mixed.select("key"), "key")
@@ -185,9 +186,9 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 def _stars(parted: DataFrame, order: Column) -> DataFrame:
     """Each bucket's first document by ``order`` paired with all members outside its component."""
-    first = F.min(F.struct(order.alias("order"), F.col("doc_id").alias("a"), F.col("part").alias("part_a")))
+    first = F.min(F.struct(order.alias("order"), F.col("row").alias("a"), F.col("part").alias("part_a")))
     centres = parted.groupBy("key").agg(first.alias("first")).select("key", "first.a", "first.part_a")
-    return _pairs(parted.join(centres, "key").where("part <> part_a").select("a", F.col("doc_id").alias("b")))
+    return _pairs(parted.join(centres, "key").where("part <> part_a").select("a", F.col("row").alias("b")))
 
 
 def _rare_matches(parted: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -196,22 +197,22 @@ def _rare_matches(parted: DataFrame, docs: DataFrame, width: int, percent: int)
     Two sets that similar must share one of the rarest shingles of each
     (as many as may be missing in the other, plus one).
     """
-    members = stored(parted.select("doc_id", "part").distinct(), "open-documents")
-    sets = _sets(match_ids(docs, "doc_id", members.select("doc_id"), "left_semi"), width)
+    members = stored(parted.select("row", "part").distinct(), "open-documents")
+    sets = _sets(match_ids(docs, "row", members.select("row"), "left_semi"), width)
 
     @F.pandas_udf(ArrayType(LongType()))
     def numbers(packed: pd.Series) -> pd.Series:
         return packed.map(lambda x: np.frombuffer(x, np.int64))
 
-    rows = stored(sets.select("doc_id", F.explode(numbers("shingles")).alias("key")), "open-shingles")
+    rows = stored(sets.select("row", F.explode(numbers("shingles")).alias("key")), "open-shingles")
     counts = rows.groupBy("key").agg(F.count("*").alias("texts"))
-    ranked = rows.join(counts, "key").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("texts", "key"))).alias("all"))
+    ranked = rows.join(counts, "key").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("texts", "key"))).alias("all"))
     size = F.size("all")
     rarest = F.slice("all", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    placed = ranked.select("doc_id", size.alias("n"), F.posexplode(rarest).alias("at", "s")).where("s.texts > 1")
-    facts = placed.select(F.col("s.key").alias("key"), "doc_id", "n", "at")
-    parts = members.select(F.col("doc_id").alias("node"), "part")
-    keyed = stored(facts.join(parts, F.col("doc_id") == F.col("node")).drop("node"), "rare-shingles")
+    placed = ranked.select("row", size.alias("n"), F.posexplode(rarest).alias("at", "s")).where("s.texts > 1")
+    facts = placed.select(F.col("s.key").alias("key"), "row", "n", "at")
+    parts = members.select(F.col("row").alias("node"), "part")
+    keyed = stored(facts.join(parts, F.col("row") == F.col("node")).drop("node"), "rare-shingles")
     # Within the largest component of a bucket nothing is left to find, so only the others are joined with all.
     largest = (
         keyed.groupBy("key", "part").agg(F.count("*").alias("m"))
@@ -225,37 +226,28 @@ def _rare_matches(parted: DataFrame, docs: DataFrame, width: int, percent: int)
     found = keyed.alias("x").join(
         others.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & enough
     )
-    return _pairs(found.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+    return _pairs(found.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")))
 
 
-def find_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of near-duplicates among documents with ``doc_id`` and ``text``.
-
-    Documents are linked if their shingle sets (``width`` words) have a
-    Jaccard similarity of ``percent`` / 100 or more; a group is everything
-    connected by links.  Returns ``doc_id``, ``n_shingles``, ``component_id``
-    (the smallest id of the group) and ``kept`` (true for that document).
-    Texts without words, null ones included, are linked with nothing.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def _groups(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """What ``find_duplicates`` returns, with the number of each row of ``stored_rows``."""
+    docs = rows.select("row", F.col("doc.text").cast("string").alias("text"), F.col("doc.doc_id").cast("long").alias("doc_id"))
     sketched = stored(_sketches(docs, width), "sketches")
     with_words = sketched.where("n > 0")
-    # One document stands for all with the same set.
-    unique = stored(
-        with_words.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "registers")).alias("x")).select("x.*", "digest"),
-        "unique-sets",
-    )
+    # One document stands for all with the same set: the one with the smallest id, if any has an id.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "n", "registers"))
+    unique = stored(with_words.groupBy("digest").agg(first.alias("x")).select("x.*", "digest"), "unique-sets")
 
     def band(i: Column) -> Column:
         return F.xxhash64(i, F.substring(F.col("registers"), i * (2 * ROWS) + 1, F.lit(2 * ROWS)))
 
-    keys = unique.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("key"))
+    keys = unique.select("row", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("key"))
     buckets = stored(_parted(keys, None), "buckets")
-    links = _confirmed(_stars(buckets, F.col("doc_id")), unique, docs, width, percent)
+    links = _confirmed(_stars(buckets, F.col("row")), unique, docs, width, percent)
     labels = components(links)
 
     left = stored(_parted(buckets, labels), "open-buckets")
-    links = links.union(_confirmed(_stars(left, F.xxhash64("doc_id", "key")), unique, docs, width, percent))
+    links = links.union(_confirmed(_stars(left, F.xxhash64("row", "key")), unique, docs, width, percent))
     labels = components(links)
 
     left = stored(_parted(left, labels), "open-buckets")
@@ -263,23 +255,36 @@ def find_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
     if not missed.isEmpty():
         labels = components(links.union(missed))
 
-    group = unique.select("digest", F.col("doc_id").alias("first")).join(
-        labels, F.col("first") == labels["node"], "left"
-    ).select("digest", F.coalesce("label", "first").alias("group"))
-    placed = with_words.select("doc_id", "n", "digest").join(group, "digest").select("doc_id", "n", "group")
-    alone = sketched.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("group"))
-    return placed.unionByName(alone).select(
-        "doc_id",
-        F.col("n").alias("n_shingles"),
-        F.col("group").alias("component_id"),
-        (F.col("doc_id") == F.col("group")).alias("kept"),
+    grouped = unique.join(labels, unique["row"] == labels["node"], "left").select(
+        "digest", "no_id", "doc_id", "row", F.coalesce("label", "row").alias("group")
     )
+    firsts = grouped.groupBy("group").agg(F.min(F.struct("no_id", "doc_id", "row")).alias("first"))
+    firsts = stored(firsts.select("group", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first")), "firsts")
+    sets = grouped.select("digest", "group").join(firsts, "group").drop("group")
+    placed = with_words.join(sets, "digest").withColumn("kept", F.col("row") == F.col("first"))
+    alone = sketched.where("n = 0").withColumn("component_id", F.col("doc_id")).withColumn("kept", F.lit(True))
+    columns = ["row", "doc_id", F.col("n").alias("n_shingles"), "component_id", "kept"]
+    return placed.select(*columns).unionByName(alone.select(*columns))
+
+
+def find_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of near-duplicates among documents with ``doc_id`` and ``text``.
+
+    Documents are linked if their shingle sets (``width`` words) have a
+    Jaccard similarity of ``percent`` / 100 or more; a group is everything
+    connected by links.  Returns ``doc_id``, ``n_shingles``, ``component_id``
+    (the smallest id of the group, null if none has one) and ``kept`` (true for
+    one row with that id).  Ids may be null or repeated.  Texts without words,
+    null ones included, are linked with nothing.
+    """
+    return _groups(stored_rows(docs.select("doc_id", "text")), width, percent).drop("row")
 
 
 def keep_first(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the document with the smallest id stays."""
-    found = find_duplicates(docs, width=width, percent=percent)
-    return match_ids(docs, "doc_id", stored(found.where("not kept").select("doc_id"), "duplicates"), "left_anti")
+    """The rows of ``docs`` without near-duplicates: of each group one row with the smallest id stays."""
+    rows = stored_rows(docs)
+    copies = stored(_groups(rows, width, percent).where("not kept").select("row"), "duplicates")
+    return match_ids(rows, "row", copies, "left_anti").select("doc.*")
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
