@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tessera.llm.common import WORD_GAPS, number_rows, stored
+from tessera.llm.common import WORD_GAPS, number_rows, stored, stored_rows
 from tessera.session import read_table
 
 #: No document is repeated more often than this.
@@ -120,7 +120,7 @@ def _words_before(numbered: DataFrame) -> tuple[DataFrame, dict]:
         .join(piece_start, F.col("source").eqNullSafe(F.col("_ps")) & (F.col("_piece") == F.col("_p")))
         .withColumn("start", F.col("_piece_start") + F.col("_in_piece"))
     )
-    return started.select("doc_id", "source", "size", "start"), totals
+    return started.select("row", "doc_id", "source", "size", "start"), totals
 
 
 def mix(
@@ -128,7 +128,8 @@ def mix(
 ) -> DataFrame:
     """What the mix takes of each document, and where each copy goes.
 
-    ``sized`` has ``doc_id``, ``source`` and ``size`` (words).  Adds
+    ``sized`` has ``row`` (a number that is unique and never null), ``doc_id``,
+    ``source`` and ``size`` (words).  Adds
     ``source_size``, ``target`` (words its source should give) and ``copies``,
     an array of structs: ``words`` taken, output ``shard`` and ``shard_order``,
     the place of the copy in its shard's random order.  Only the last copy
@@ -136,8 +137,10 @@ def mix(
     word.  Documents without words have no copies.  Weights default to
     ``cycling_weights``.  One row per source reaches the driver.
     """
-    order = ["source", "_draw", "doc_id", "size"]
-    drawn = sized.select("doc_id", "source", "size", F.xxhash64("doc_id", F.lit(seed)).alias("_draw"))
+    order = ["source", "_draw", "doc_id", "size", "row"]
+    # Rows without an id are drawn by their number.
+    key = F.when(F.col("doc_id").isNull(), F.col("row"))
+    drawn = sized.select("row", "doc_id", "source", "size", F.xxhash64("doc_id", key, F.lit(seed)).alias("_draw"))
     numbered, _ = number_rows(drawn, order, "_row")
     started, totals = _words_before(numbered)
     sources = sorted(totals, key=lambda s: (s is None, s or ""))
@@ -159,20 +162,21 @@ def mix(
         return F.struct(
             F.greatest(F.least(F.col("size"), F.col("_goal") - at), F.lit(0)).alias("words"),
             F.size(F.filter("_ends", lambda end: end <= F.floor(at / block))).alias("shard"),
-            F.xxhash64("doc_id", k, F.lit(seed + 1)).alias("shard_order"),
+            F.xxhash64("doc_id", key, k, F.lit(seed + 1)).alias("shard_order"),
         )
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)), copy), lambda c: c["words"] > 0)
     return (
         started.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("_s")))
         .withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies")
+        .select("row", "doc_id", "source", "size", "source_size", "target", "copies")
     )
 
 
 def size_documents(docs: DataFrame) -> DataFrame:
-    """Ids, sources and sizes in words, stored so that texts are read once."""
-    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    """Row numbers, ids, sources and sizes in words, stored so that texts are read once."""
+    row = F.monotonically_increasing_id().alias("row")
+    return stored(docs.select(row, "doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
 
 
 def mix_rows(docs: DataFrame, shards: int = 16, weights: dict | None = None, *, seed: int = 0) -> DataFrame:
@@ -182,20 +186,21 @@ def mix_rows(docs: DataFrame, shards: int = 16, weights: dict | None = None, *,
     first words (joined by single blanks), and one not taken is left out.
     Rows lie together by output shard, each shard in its own random order.
     """
+    rows = stored_rows(docs)
+    sized = stored(rows.select("row", "doc.doc_id", "doc.source", word_count(F.col("doc.text")).alias("size")), "sizes")
     copies = (
-        mix(size_documents(docs), shards, weights, seed=seed)
-        .select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
-        .select("_id", "_size", "_copy.*")
+        mix(sized, shards, weights, seed=seed)
+        .select("row", F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
+        .select("row", "_size", "_copy.*")
     )
-    rows = docs.select(F.col("doc_id").alias("_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    words = F.filter(F.split("_row.text", WORD_GAPS), lambda w: w != "")
+    words = F.filter(F.split("doc.text", WORD_GAPS), lambda w: w != "")
     first_words = F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), " ")
-    text = F.when(F.col("words") < F.col("_size"), first_words).otherwise(F.col("_row.text"))
+    text = F.when(F.col("words") < F.col("_size"), first_words).otherwise(F.col("doc.text"))
     return (
-        rows.join(copies, F.col("_key") == F.col("_id"))
+        rows.join(copies, "row")
         .repartition("shard", F.shiftright("shard_order", 60))
         .sortWithinPartitions("shard", "shard_order")
-        .select(*[text.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in docs.columns])
+        .select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
     )
 
 
