@@ -68,7 +68,7 @@ class _ChunkIds(dict):
         if word.isalpha() and max(word) < "\u0250" and "\u0130" not in word:
             if word != chunk:
                 ids = self[word] + self[chunk[len(word) :]]
-            elif not word.islower():
+            elif word != word.lower():
                 ids = self[word.lower()]
             else:
                 if not word.isascii():
