@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import box_is_valid, cell_number, is_finite, is_number, planar_distance
+from tessera.operators.closeness import count_pairs
 from tessera.operators.containment import BOX, containment_join
 from tessera.session import materialize
 
@@ -114,7 +115,7 @@ def _probe(df: DataFrame, offsets) -> DataFrame:
     )
 
 
-def _join_cells(probe: DataFrame, target: DataFrame, broadcast_rows: int, rows_per_task: int) -> DataFrame:
+def join_cells(probe: DataFrame, target: DataFrame, broadcast_rows: int, rows_per_task: int) -> DataFrame:
     """Join probe keys ``(_kx, _ky)`` to target cells ``(_kx, _ky)``, sized and salted."""
     n_target = target.count()
     if n_target <= broadcast_rows:
@@ -174,7 +175,7 @@ def close_location_pairs(
         probe = own.unionByName(fwd)
     else:
         probe = _probe(a, _ALL)
-    joined = _join_cells(probe.drop("x", "y", "_cx", "_cy"), b, broadcast_rows, rows_per_task)
+    joined = join_cells(probe.drop("x", "y", "_cx", "_cy"), b, broadcast_rows, rows_per_task)
     d = planar_distance("_ax", "_ay", "_bx", "_by")
     cond = (d > 0) & (d < F.lit(radius))
     if right is None:
@@ -188,10 +189,11 @@ def close_location_pairs(
 
 
 def count_close_pairs(weighted: DataFrame, *, radius: float = 2.0, **options) -> DataFrame:
-    """One row ``close_pairs``: unordered pairs of elements with ``0 < d < radius``."""
-    pairs = close_location_pairs(weighted, radius=radius, **options)
-    total = F.sum(F.col("aw").cast("long") * F.col("bw").cast("long"))
-    return pairs.agg(F.coalesce(total, F.lit(0)).cast("long").alias("close_pairs"))
+    """One row ``close_pairs``: unordered pairs of elements with ``0 < d < radius``.
+
+    The pairs are counted without listing them (:mod:`tessera.operators.closeness`).
+    """
+    return count_pairs(weighted.where(is_finite("x") & is_finite("y")), radius=radius, **options)
 
 
 def list_close_pairs(weighted: DataFrame, *, radius: float = 2.0, **options) -> DataFrame:
