@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import clusters
 from tessera.operators import proximity as px
 from tessera.session import read_table, run_folder
 from tessera.sources.writers import read_snapshot, write_table
@@ -109,6 +110,11 @@ def close_pairs_all_points(spark: SparkSession, folder: str) -> DataFrame:
     return px.count_close_pairs(px.locations(_stored_points(spark, folder)), radius=RADIUS)
 
 
+def density_clusters(spark: SparkSession, folder: str, radius: float = RADIUS, least: int = 10) -> DataFrame:
+    """Clusters of crowded places among all planar points; isolated points have no cluster."""
+    return clusters.density_clusters(read_table(spark, folder, "plane_points"), radius=radius, least=least)
+
+
 def close_pairs_radius_sweep(spark: SparkSession, folder: str, radii=SWEEP_RADII) -> DataFrame:
     """Close-pair counts of contained points for several radii from one pair search.
 

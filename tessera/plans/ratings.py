@@ -16,7 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.operators import fragments as frag
 from tessera.operators import ratings as rt
-from tessera.session import read_table, run_folder
+from tessera.operators import recommendations
+from tessera.session import materialize, read_table, run_folder
 from tessera.sources.writers import read_snapshot, write_table
 
 COLS = list(rt.RATING_COLS)
@@ -415,6 +416,18 @@ def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return rt.validate(_ratings(spark, folder))
 
 
+def recommend_movies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ten movies for each user that the user has not rated, highest estimate first.
+
+    The errors of the model and of guessing the mean, both on held-back
+    ratings, are stored in the table ``errors`` under ``out``.
+    """
+    rows = _ratings(spark, folder)
+    errors = recommendations.held_back_errors(materialize(recommendations.usable_ratings(rows)))
+    write_table(errors, f"{out or run_folder(spark, 'recommend_movies')}/errors")
+    return recommendations.recommend(rows)
+
+
 def duplicate_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Rows occurring more than once, with their number of copies."""
     return rt.duplicates(_ratings(spark, folder))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.geometry import DEFAULT_SPLIT
-from tessera.operators import quadtree, spatial
+from tessera.operators import hotspots, quadtree, spatial
 from tessera.operators.containment import BOX, containment_join
 from tessera.session import read_table, run_folder
 from tessera.sources.readers import (
@@ -195,6 +195,12 @@ def rect_problems(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.rect_problems(_rects(spark, folder))
 
 
+def hot_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the cells of a grid of 128 by 128 over the city by the points in and around them."""
+    points = _points(spark, folder)
+    return hotspots.score_cells(points, x="longitude", y="latitude", west=-74.5, south=40.25, side=1 / 128, cells=128)
+
+
 def quadtree_fragment_points(spark: SparkSession, folder: str, capacity: int = 1000) -> DataFrame:
     """Leaf cell of each valid point in a quadtree split to ``capacity`` points."""
     return quadtree.quadtree_cells(_points(spark, folder), capacity=capacity)
@@ -419,3 +425,20 @@ SELECT names.prefix || CAST(names.quadrant AS VARCHAR) AS table_name,
        CAST(COALESCE(CASE WHEN names.prefix = 'pointsFragment' THEN p.n ELSE r.n END, 0) AS BIGINT) AS row_count
 FROM names LEFT JOIN p ON names.quadrant = p.quadrant LEFT JOIN r ON names.quadrant = r.quadrant
 """
+
+HOT_CELLS_SQL = """
+WITH counted AS (
+  SELECT x.range AS cell_x, y.range AS cell_y, count(p.point_id) AS points
+  FROM range(128) x CROSS JOIN range(128) y LEFT JOIN geo_points p
+    ON p.longitude >= -74.5 + x.range / 128.0 AND p.longitude < -74.5 + (x.range + 1) / 128.0
+   AND p.latitude >= 40.25 + y.range / 128.0 AND p.latitude < 40.25 + (y.range + 1) / 128.0
+  GROUP BY ALL
+), around AS (
+  SELECT a.cell_x, a.cell_y, a.points, sum(b.points) AS t, count(*) AS k
+  FROM counted a JOIN counted b ON abs(a.cell_x - b.cell_x) <= 1 AND abs(a.cell_y - b.cell_y) <= 1
+  GROUP BY ALL
+)
+SELECT cell_x::INT AS cell_x, cell_y::INT AS cell_y, points,
+  (t - k * m) / nullif(s * sqrt((16384.0 * k - k * k) / 16383), 0) AS z_score
+FROM around, (SELECT avg(points) AS m, stddev_pop(points) AS s FROM counted)
+"""

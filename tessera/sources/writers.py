@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from urllib.parse import unquote, urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +67,16 @@ def read_snapshot(spark, path: str, *, fmt: str = "parquet", schema=None) -> Dat
     return reader.load(path)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` if nothing is stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def name_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
     """Make the Parquet table stored at ``path`` readable as ``name``, and read it by that name.
 

@@ -19,7 +19,6 @@ unless a trigger is given, and returns the stored result.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from tessera.operators import spatial
 from tessera.operators.containment import BOX, containment_join, plan_grid, usable_boxes
 from tessera.plans import business, planar
 from tessera.session import read_table, run_folder
-from tessera.sources.writers import read_snapshot, write_table
+from tessera.sources.writers import read_if_stored, read_snapshot, write_table
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1000, schema=None) -> DataFrame:
@@ -58,16 +57,6 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batch folders of ``root`` (empty with ``schema`` if none)."""
-    try:
-        return spark.read.schema(schema).parquet(root)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 # ------------------------------------------------------------ file sinks
 
 
@@ -112,7 +101,7 @@ def business_by_city_stream(records: DataFrame, folder: str, checkpoint: str, *,
         lines.unpersist()
 
     _run(records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
-    return _read_batches(spark, f"{folder}/rows", "line string, batch int").select("line")
+    return read_if_stored(spark, f"{folder}/rows", "line string, batch int").select("line")
 
 
 def rating_lines_stream(lines: DataFrame, folder: str, checkpoint: str, *, trigger: dict | None = None) -> DataFrame:
@@ -127,7 +116,7 @@ def rating_lines_stream(lines: DataFrame, folder: str, checkpoint: str, *, trigg
 
     _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
     schema = "userid int, movieid int, rating float, rated_ts int, batch int"
-    return _read_batches(spark, f"{folder}/ratings", schema).select(*rt.RATING_ROW)
+    return read_if_stored(spark, f"{folder}/ratings", schema).select(*rt.RATING_ROW)
 
 
 # Stored locations are partitioned by square tiles this many radii wide, so
@@ -178,7 +167,7 @@ def close_pairs_stream(points: DataFrame, envelopes: DataFrame, folder: str, che
                                 (F.col("ty") + F.col("dy")).cast("string")).alias("tile"))
             .distinct()
         )
-        earlier = _read_batches(spark, f"{folder}/locations", loc_schema).where(F.col("batch") < batch_id)
+        earlier = read_if_stored(spark, f"{folder}/locations", loc_schema).where(F.col("batch") < batch_id)
         if around.count() <= MAX_PRUNED_TILES:
             earlier = earlier.where(F.col("tile").isin([r["tile"] for r in around.collect()]))
         earlier = earlier.select("x", "y", "w")
@@ -194,13 +183,13 @@ def close_pairs_stream(points: DataFrame, envelopes: DataFrame, folder: str, che
         spark.createDataFrame([(int(within) + int(across),)], "added long").write.mode("overwrite").parquet(
             _batch_path(f"{folder}/added", batch_id)
         )
-        total = _read_batches(spark, f"{folder}/added", add_schema).where(F.col("batch") <= batch_id)
+        total = read_if_stored(spark, f"{folder}/added", add_schema).where(F.col("batch") <= batch_id)
         write_table(total.agg(F.coalesce(F.sum("added"), F.lit(0)).cast("long").alias("close_pairs")),
                     f"{folder}/count")
         new.unpersist()
 
     _run(points.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
-    added = _read_batches(spark, f"{folder}/added", add_schema)
+    added = read_if_stored(spark, f"{folder}/added", add_schema)
     return added.agg(F.coalesce(F.sum("added"), F.lit(0)).cast("long").alias("close_pairs"))
 
 
@@ -230,7 +219,7 @@ def points_per_rectangle_stream(points: DataFrame, rects: DataFrame, folder: str
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     _run(writer, trigger)
     schema = "x1 double, y1 double, x2 double, y2 double, count_points long"
-    return _read_batches(spark, target, schema)
+    return read_if_stored(spark, target, schema)
 
 
 # ------------------------------------------------- jobs over a table folder
