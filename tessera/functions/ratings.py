@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # \z is the absolute end of input; "$" would also match before a final "\r".
 _INT_RE = r"^-?[0-9]+\z"
 _DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?\z"
+_FLOAT_RE = r"^(-?[0-9]+(\.[0-9]+)?([eE]-?[0-9]+)?|NaN|-?Infinity)\z"
 
 # Reasons given to rejected lines, checked in this order.
 REJECT_REASONS = ("blank", "field_count", "bad_userid", "bad_movieid", "bad_rating", "bad_time")
@@ -61,6 +62,26 @@ def parsed_line(line: Column) -> Column:
     )
 
 
+def loaded_line(line: Column) -> Column:
+    """A struct ``(userid, movieid, rating, rated_ts)`` of a line written from a table; a malformed line is an error.
+
+    Unlike in raw lines, an empty field is NULL, and a rating may have an
+    exponent or be ``NaN``, ``Infinity`` or ``-Infinity``.
+    """
+    parts = F.split(strip_one_cr(line), "::", -1)
+    kinds = {"userid": (_INT_RE, "int"), "movieid": (_INT_RE, "int"), "rating": (_FLOAT_RE, "float"), "rated_ts": (_INT_RE, "int")}
+    good, fields = F.size(parts) == 4, []
+    for place, (name, (pattern, kind)) in enumerate(kinds.items()):
+        text = F.get(parts, place)
+        value = F.when(text.rlike(pattern), text.try_cast(kind))
+        good = good & ((text == "") | value.isNotNull())
+        fields.append(value.alias(name))
+    # The error is part of the value, so no plan can leave it out.
+    return F.when(F.coalesce(good, F.lit(False)), F.struct(*fields)).otherwise(
+        F.raise_error(F.concat(F.lit("malformed rating line: "), line))
+    )
+
+
 def rating_problems(rating: Column, rated_ts: Column) -> Column:
     """Array of problems of one rating row (possibly empty).
 

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from tessera.session import materialize
 
-#: Ratings that count as much as one's own when departures from the mean are estimated.
-PRIOR = 10
 BLOCK_MOVIES = 1024
 BATCH_USERS = 512
 
@@ -39,12 +37,18 @@ def usable_ratings(ratings: DataFrame, lowest: float = 0.5, highest: float = 5.0
     return on_scale.groupBy("userid", "movieid").agg(F.avg("rating").alias("rating"))
 
 
-def fit(ratings: DataFrame, *, rank: int = 8, rounds: int = 5, regularisation: float = 0.3, seed: int = 5) -> Model:
-    """Learn mean, departures and factors from ``ratings`` (one per user and movie)."""
+def fit(
+    ratings: DataFrame, *, rank: int = 8, rounds: int = 5, regularisation: float = 1.0, prior: int = 50, seed: int = 5
+) -> Model:
+    """Learn mean, departures and factors from ``ratings`` (one per user and movie).
+
+    A departure is estimated as if ``prior`` more ratings without any had been
+    given; ``regularisation`` holds back the factors in the same way.
+    """
     mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
 
     def biases(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg((F.sum("rating") / (F.count(F.lit(1)) + PRIOR)).alias("bias"))
+        return rows.groupBy(key).agg((F.sum("rating") / (F.count(F.lit(1)) + prior)).alias("bias"))
 
     rest = ratings.withColumn("rating", F.col("rating") - mean)
     movies = materialize(biases(rest, "movieid"))

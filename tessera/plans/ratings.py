@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tessera.functions.ratings import loaded_line
 from tessera.operators import fragments as frag
 from tessera.operators import ratings as rt
 from tessera.operators import recommendations
 from tessera.session import materialize, read_table, run_folder
-from tessera.sources.writers import read_snapshot, write_table
+from tessera.sources.readers import read_rating_text
+from tessera.sources.writers import read_snapshot, store_named, write_table
 
 COLS = list(rt.RATING_COLS)
 
@@ -442,6 +444,16 @@ def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rt.rejected_lines(rt.parse_lines(_lines(spark, folder)))
 
 
+def load_ratings(spark: SparkSession, path: str | list[str], table: str, out: str) -> DataFrame:
+    """Load ``userid::movieid::rating::time`` text files into the table ``table``, without the times.
+
+    Earlier rows of the table are replaced; its files go to a new folder below
+    ``out``.  A malformed line fails the job and leaves the table as it was.
+    """
+    loaded = read_rating_text(spark, path).select(loaded_line(F.col("line")).alias("row"))
+    return store_named(loaded.select(*[f"row.{c}" for c in COLS]), table, out)
+
+
 def load_rating_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """Parse raw lines into a stored ratings table and a stored quarantine.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.geometry import DEFAULT_SPLIT
+from tessera.functions.geometry import DEFAULT_SPLIT, box_is_valid, envelope, is_number, point
 from tessera.operators import hotspots, quadtree, spatial
 from tessera.operators.containment import BOX, containment_join
 from tessera.session import read_table, run_folder
@@ -26,7 +26,7 @@ from tessera.sources.readers import (
     read_points,
     round_to_real,
 )
-from tessera.sources.writers import name_table, read_snapshot, write_csv, write_lines, write_table
+from tessera.sources.writers import name_table, read_snapshot, store_named, write_csv, write_lines, write_table
 
 POINT_COLS = ("point_id", "longitude", "latitude")
 RECT_COLS = ("rect_id", "longitude1", "latitude1", "longitude2", "latitude2")
@@ -40,15 +40,17 @@ def _rects(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "geo_rects").select(*RECT_COLS)
 
 
-def publish_counts(counts: DataFrame, table_path: str, lines_path: str) -> DataFrame:
+def publish_counts(counts: DataFrame, table_path: str, lines_path: str, table: str = "rectangle_counts") -> DataFrame:
     """Store the counts table, write the ascending count file, return the table sorted.
 
+    The table can then be read by its name, ``table``, which led to earlier counts before.
+
     The count file holds ``count_points`` alone, one per line, ascending;
     part files concatenate in name order.  The stored table is read back so
     the counts are computed once.
     """
     write_table(counts.select(*BOX, "count_points"), table_path)
-    stored = read_snapshot(counts.sparkSession, table_path)
+    stored = name_table(counts.sparkSession, table, table_path, counts.select(*BOX, "count_points").schema)
     write_lines(stored, "count_points", lines_path, order_by=["count_points"])
     return spatial.sort_by_count(stored)
 
@@ -162,6 +164,16 @@ def write_spatial_fragments(spark: SparkSession, folder: str, split=DEFAULT_SPLI
     return store_spatial_fragments(_points(spark, folder), _rects(spark, folder), out, split)
 
 
+def count_within_quadrants(points: DataFrame, rects: DataFrame) -> DataFrame:
+    """Counts per box from fragments with their ``quadrant``: points meet only boxes of their own, then counts are summed."""
+    boxes = spatial.boxes_from_corners(rects, keep=("quadrant",))
+    weighted = boxes.groupBy("quadrant", *BOX).agg(F.count(F.lit(1)).alias("_k"))
+    pairs = containment_join(points.select("longitude", "latitude", "quadrant"), weighted,
+                             x="longitude", y="latitude", on=("quadrant",))
+    partial = pairs.groupBy("quadrant", *BOX).agg(F.sum("_k").alias("count_points"))
+    return spatial.merge_partial_counts(partial)
+
+
 def points_per_rectangle_quadrants(spark: SparkSession, folder: str, split=DEFAULT_SPLIT, out: str | None = None) -> DataFrame:
     """Counts per box computed within each stored quadrant fragment, then merged.
 
@@ -176,12 +188,7 @@ def points_per_rectangle_quadrants(spark: SparkSession, folder: str, split=DEFAU
     quadrant = [T.StructField("quadrant", T.IntegerType())]
     pts = read_spatial_fragments(spark, out, "pointsFragment", T.StructType(points.schema.fields + quadrant))
     rcs = read_spatial_fragments(spark, out, "rectFragment", T.StructType(rects.schema.fields + quadrant))
-    boxes = spatial.boxes_from_corners(rcs, keep=("quadrant",))
-    weighted = boxes.groupBy("quadrant", *BOX).agg(F.count(F.lit(1)).alias("_k"))
-    pairs = containment_join(pts.select("longitude", "latitude", "quadrant"), weighted,
-                             x="longitude", y="latitude", on=("quadrant",))
-    partial = pairs.groupBy("quadrant", *BOX).agg(F.sum("_k").alias("count_points"))
-    counts = spatial.merge_partial_counts(partial)
+    counts = count_within_quadrants(pts, rcs)
     return publish_counts(counts, f"{out}/counts", f"{out}/counts_text")
 
 
@@ -397,6 +404,64 @@ def points_per_rectangle_json_lines(spark: SparkSession, points_path: str, rects
     return publish_counts(counts, f"{out}/counts", f"{out}/counts_text")
 
 
+def _as_real(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return df.select(*[F.col(c).cast("float").alias(c) for c in columns])
+
+
+def load_points(spark: SparkSession, path: str, table: str, out: str) -> DataFrame:
+    """Load ``longitude,latitude`` text at 32-bit precision into ``table``, with each row's point as ``geom``.
+
+    A row without both coordinates has no point.  Tables are replaced as by :func:`store_named`.
+    """
+    rows = _as_real(read_points(spark, path, precision="real"), POINT_COLS[1:])
+    whole = is_number("longitude") & is_number("latitude")
+    return store_named(rows.withColumn("geom", F.when(whole, point("longitude", "latitude"))), table, out)
+
+
+def load_rectangles(spark: SparkSession, path: str, table: str, out: str) -> DataFrame:
+    """Load text lines of four corners at 32-bit precision into ``table``, with each row's box as ``geom``.
+
+    A row with a null or NaN corner has no box.  Tables are replaced as by :func:`store_named`.
+    """
+    rows = _as_real(read_boxes(spark, path, precision="real"), RECT_COLS[1:])
+    box = F.when(box_is_valid(*RECT_COLS[1:]), envelope(*RECT_COLS[1:]))
+    return store_named(rows.withColumn("geom", box), table, out)
+
+
+def rectangle_count_study(spark: SparkSession, points_path: str, rects_path: str, out: str, split=DEFAULT_SPLIT) -> DataFrame:
+    """Load points and rectangles from text, fragment both, count points per rectangle, and report all tables' sizes.
+
+    Stores the tables points, rectangles, pointsFragment1 to 4, rectFragment1
+    to 4 and parallelJoinOutputTable below ``out``, replacing earlier ones of
+    these names, and the counts alone, ascending, as text in ``out``/counts_text.
+    """
+    load_points(spark, points_path, "points", out)
+    load_rectangles(spark, rects_path, "rectangles", out)
+    names = ["points", "rectangles"]
+    kinds = {
+        "pointsFragment": spatial.point_quadrants(spark.table("points"), split),
+        "rectFragment": spatial.rect_quadrants(spark.table("rectangles"), split),
+    }
+    for prefix, tagged in kinds.items():
+        for q in range(1, 5):
+            store_named(tagged.where(F.col("quadrant") == q).drop("quadrant"), f"{prefix}{q}", out)
+            names.append(f"{prefix}{q}")
+
+    def all_fragments(prefix: str, columns: tuple[str, ...]) -> DataFrame:
+        parts = [
+            spark.table(f"{prefix}{q}").select(F.lit(q).alias("quadrant"), *[F.col(c).cast("double").alias(c) for c in columns])
+            for q in range(1, 5)
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    counts = count_within_quadrants(all_fragments("pointsFragment", POINT_COLS[1:]), all_fragments("rectFragment", RECT_COLS[1:]))
+    stored = store_named(counts.select(*BOX, "count_points"), "parallelJoinOutputTable", out)
+    names.append("parallelJoinOutputTable")
+    write_lines(stored, "count_points", f"{out}/counts_text", order_by=["count_points"])
+    sizes = [spark.table(n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in names]
+    return reduce(DataFrame.unionByName, sizes)
+
+
 def points_per_rectangle_batch(spark: SparkSession, pairs: list[tuple[str, str]], prefix: str) -> DataFrame:
     """The CSV count for each (points file, rectangles file) pair, in order.
 

@@ -8,6 +8,7 @@ so writers refuse a target that holds any of the DataFrame's input files.
 from __future__ import annotations
 
 import os
+import uuid
 from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
@@ -91,6 +92,16 @@ def name_table(spark: SparkSession, name: str, path: str, schema: T.StructType)
     return spark.table(name)
 
 
+def store_named(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store ``df`` in a new folder below ``folder`` under the table name ``name``, and read it by that name.
+
+    The name keeps leading to the earlier rows until all new ones are stored;
+    a failed run leaves them in place.
+    """
+    path = write_table(df, f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}")
+    return name_table(df.sparkSession, name, path, df.schema)
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Headerless CSV folder; NULL becomes an empty field."""
     guard_not_reading(df, path)

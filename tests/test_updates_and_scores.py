@@ -110,5 +110,5 @@ def test_recommendations_leave_out_every_rated_movie(spark):
         assert [r for r, *_ in own] == list(range(1, min(10, len(left)) + 1))
         assert {m for _, m, _ in own} <= left
         assert [s for *_, s in own] == sorted((s for *_, s in own), reverse=True)
-    errors = recommendations.held_back_errors(recommendations.usable_ratings(ratings)).first()
+    errors = recommendations.held_back_errors(recommendations.usable_ratings(ratings), prior=2).first()
     assert errors.model_error < 0.7 * errors.mean_error
