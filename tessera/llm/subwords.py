@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ class Subwords(dict):
         from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
         super().__init__()
+        self.missed = 0
         model = ModelProto()
         with open(model_file, "rb") as file:
             model.ParseFromString(file.read())
@@ -71,10 +73,11 @@ class Subwords(dict):
         self.costs = {p: -model.pieces[i].score for p, i in normal.items() if len(p) > 1}
         self.blanks = {i for p, i in normal.items() if p[0] == BLANK}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.texts = [p.piece.replace(BLANK, " ").encode() if p.type == kinds.NORMAL else b"" for p in model.pieces]
-        self.texts[self.library.unk_id()] = model.trainer_spec.unk_surface.encode()
+        texts = [p.piece.replace(BLANK, " ").encode() if p.type == kinds.NORMAL else b"" for p in model.pieces]
+        texts[self.library.unk_id()] = model.trainer_spec.unk_surface.encode()
         for b, i in enumerate(self.bytes):
-            self.texts[i] = bytes([b])
+            texts[i] = bytes([b])
+        self.texts = pa.array(texts, pa.binary())
         if any(BLANK in p.lstrip(BLANK) for p in normal):
             raise ValueError("pieces with a blank after another character are not supported")
         # Texts are cut at line breaks and wherever Latin letters meet anything else.
@@ -110,42 +113,39 @@ class Subwords(dict):
         return found
 
     def __missing__(self, part: str) -> bytes:
+        packed = self._checked(part)
+        if len(part) <= CACHED_PART:
+            # Common parts come early, so a full store is kept until as many others have been missed.
+            self.missed += len(self) >= CACHED_PARTS
+            if self.missed > CACHED_PARTS:
+                self.clear()
+                self.missed = 0
+            if len(self) < CACHED_PARTS:
+                self[part] = packed
+        return packed
+
+    def _checked(self, part: str) -> bytes:
+        """The merged ids of a part, which must be the library's."""
         ids = self.merge(part)
         # The library puts a blank before a text; a line break keeps it away from the part.
         if self.library.encode("\n" + part.replace(BLANK, " "))[2:] != ids:
             raise ValueError(f"ids of {part[:100]!r} differ from the library's")
-        packed = array("I", ids).tobytes()
-        if len(part) <= CACHED_PART:
-            if len(self) >= CACHED_PARTS:
-                self.clear()
-            self[part] = packed
-        return packed
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` with the begin and end ids, as packed unsigned 32-bit integers."""
         parts = self.parts.findall(BLANK + text.replace(" ", BLANK)) if text else ()
         return b"".join([array("I", [self.begin]).tobytes(), *map(self.__getitem__, parts), array("I", [self.end]).tobytes()])
 
-    @staticmethod
-    def _between(ids: array, mark: int) -> Iterator[array]:
-        """The non-empty runs of ``ids`` between occurrences of ``mark``."""
-        at = 0
-        for _ in range(ids.count(mark)):
-            found = ids.index(mark, at)
-            if found > at:
-                yield ids[at:found]
-            at = found + 1
-        if at < len(ids):
-            yield ids[at:]
-
-    def decode(self, ids: array) -> str:
-        """The text of ``ids``; bytes that form no character become one replacement character each."""
-        runs = [ids]
-        for mark in (self.begin, self.end):
-            runs = [part for run in runs for part in self._between(run, mark)]
-        text = "".join(b"".join(map(self.texts.__getitem__, run)).decode(errors="each-byte") for run in runs)
+    def decode(self, packed: bytes) -> str:
+        """The text of packed ids; bytes that form no character become one replacement character each."""
+        ids = np.frombuffer(packed, np.uint32)
+        marks = np.flatnonzero((ids == self.begin) | (ids == self.end))
+        runs = [run for run in np.split(ids, np.union1d(marks, marks + 1)) if len(run) and run[0] not in (self.begin, self.end)]
+        # The data of an Arrow array of pieces are their bytes, one after the other.
+        text = "".join(self.texts.take(pa.array(run)).buffers()[2].to_pybytes().decode(errors="each-byte") for run in runs)
         # The blank that encoding puts before a text goes again, unless it comes from a byte or an unknown piece.
-        return text[1:] if runs and runs[0][0] in self.blanks else text
+        return text[1:] if runs and int(runs[0][0]) in self.blanks else text
 
 
 @lru_cache(maxsize=1)
@@ -184,9 +184,9 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             texts = []
             for doc_id, packed in zip(batch.column(0), batch.column(1)):
-                ids = array("I", packed.as_py() or b"")
-                text = known.decode(ids)
-                if known.library.decode(ids.tolist()) != text:
+                packed = packed.as_py() or b""
+                text = known.decode(packed)
+                if known.library.decode(array("I", packed).tolist()) != text:
                     raise ValueError(f"decoded text of document {doc_id} differs from the library's")
                 texts.append(text)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])

@@ -36,7 +36,7 @@ def test_random_texts_and_random_ids_equal_the_librarys():
         text = "".join(rng.choices(letters, k=rng.randrange(30)))
         assert array("I", known.encode(text)).tolist() == _library(text)[0]
         ids = [rng.choice([0, 1, 2, 35, 259, 200, 230, 150, rng.randrange(32_000)]) for _ in range(rng.randrange(8))]
-        assert known.decode(array("I", ids)) == known.library.decode(ids)
+        assert known.decode(array("I", ids).tobytes()) == known.library.decode(ids)
 
 
 @pytest.mark.parametrize("spectrum", [[3.0] * 6, [2.0, 2, 2, 1, 1, 1], [5.0, 4, 3, 2, 1, 0], [1.0, 1e-3, 1e-6, 1e-9, 0, 0], [0.0] * 6, [-3.0, -1, 0, 1, 2, 4]])
