@@ -18,6 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import sized_join
 from tessera.session import materialize
 
 BLOCK_MOVIES = 1024
@@ -52,9 +53,10 @@ def fit(
 
     rest = ratings.withColumn("rating", F.col("rating") - mean)
     movies = materialize(biases(rest, "movieid"))
-    rest = rest.join(movies, "movieid").withColumn("rating", F.col("rating") - F.col("bias")).drop("bias")
+    # One user may have a tenth of all ratings, so these joins spread the ratings of crowded keys.
+    rest = sized_join(rest, movies, ["movieid"]).withColumn("rating", F.col("rating") - F.col("bias")).drop("bias")
     users = materialize(biases(rest, "userid"))
-    rest = materialize(rest.join(users, "userid").withColumn("rating", F.col("rating") - F.col("bias")).drop("bias"))
+    rest = materialize(sized_join(rest, users, ["userid"]).withColumn("rating", F.col("rating") - F.col("bias")).drop("bias"))
     if rest.isEmpty():
         none = F.array().cast("array<float>").alias("factors")
         return Model(mean, users.select("*", none), movies.select("*", none))
