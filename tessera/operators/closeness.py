@@ -78,7 +78,7 @@ def close_pairs_between_cells(locations: DataFrame, *, radius: float, compared:
     """
     root = F.struct("cx", "cy")
     members = locations.select("x", "y", "w", root.alias("root"), F.lit("").alias("part"))
-    cells = materialize(_groups(members, "root", "part"))
+    cells = _groups(members, "root", "part")
     ahead = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy")) for dx, dy in _FORWARD])
     probe = (
         _side(cells, "a").select("a", F.inline(ahead))
@@ -113,7 +113,7 @@ def close_pairs_between_cells(locations: DataFrame, *, radius: float, compared:
         members = materialize(
             inside.select("x", "y", "w", "root", F.col("part").alias("whole"), F.concat("part", *[q.cast("string") for q in quarter]).alias("part"))
         )
-        parts = materialize(_groups(members, "root", "whole", "part"))
+        parts = _groups(members, "root", "whole", "part")
         keyed = [F.struct(F.col(f"{s}.root").alias("root"), F.col(f"{s}.part").alias("whole")).alias(f"k{s}") for s in "ab"]
         part = parts.select(F.struct("root", "whole").alias("key"), F.struct(*cells.columns).alias("g"))
         pairs = crowded.select(*keyed).join(part.toDF("ka", "a"), "ka").join(part.toDF("kb", "b"), "kb").select("a", "b")
