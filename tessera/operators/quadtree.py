@@ -7,35 +7,30 @@ centre into four children numbered like the quadrant fragments (1 SE, 2 NE,
 
 Every cell boundary at depth ``d`` is a multiple of ``360 / 2**d`` (longitude)
 or ``180 / 2**d`` (latitude), which is exactly representable, so each point
-gets its exact column and row index at the deepest level once; the cell at
-any shallower depth is a right shift of those indices.
-
-The split decisions are found level by level without collecting points:
-
-1. A pass counts points per cell for a block of depths, only for points
-   whose cell just above the block is over capacity (a broadcast semi-join),
-   with partial aggregation before the shuffle.  Cells over capacity at a
-   depth number at most ``points / capacity``, a proven bound, and are kept
-   as small checkpointed tables.
-2. Over-capacity cells form a prefix-closed tree, so a point's leaf depth is
-   the number of depths at which its cell is over capacity.  A final pass
-   adds one broadcast lookup per depth and builds the digit string with
-   native array functions.
+gets its exact column and row at the deepest level once.  Interleaving their
+bits gives one key with two bits per depth: the points of any cell, at any
+depth, lie next to each other in the order of that key.
+
+So a cell holds more than ``capacity`` points exactly if two points that lie
+``capacity`` places apart in this order are both in it.  How many leading digits
+such a pair shares tells the deepest crowded cell around it, and the most
+digits shared by any pair around a point give the point's leaf.  One sort and a few
+windows over neighbours answer this for all depths at once: no join, no
+table of nodes, and nothing that depends on how many cells are split.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_number
-from tessera.session import materialize, run_folder
-from tessera.sources.writers import read_snapshot, write_table
+from tessera.operators.ranks import number_rows
 
 _BITS = 30
-_BROADCAST_ROWS = 2_000_000
+#: Points per window task, apart from the neighbours copied in from either side.
+_CHUNK_ROWS = 1 << 17
 
 
 def _exact_index(value: Column, width: float, east_inclusive: bool) -> Column:
@@ -81,54 +76,48 @@ def with_deep_index(points: DataFrame, x: str, y: str, bits: int = _BITS) -> Dat
     return points.withColumn("_ix", clamp(ix)).withColumn("_iy", clamp(iy))
 
 
-def _cell(depth: int, bits: int = _BITS) -> tuple[Column, Column]:
-    shift = bits - depth
-    return F.shiftright(F.col("_ix"), shift), F.shiftright(F.col("_iy"), shift)
-
+def _spread_bits(index: Column) -> Column:
+    """The bits of a 30-bit number with a zero before each of them."""
+    for shift, mask in (
+        (16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+        (2, 0x3333333333333333), (1, 0x5555555555555555),
+    ):
+        index = index.bitwiseOR(F.shiftleft(index, shift)).bitwiseAND(F.lit(mask))
+    return index
 
-def _node_key(depth: Column, cx: Column, cy: Column) -> Column:
-    """One long per quadtree node: ``4**depth + cx * 2**depth + cy``, unique across depths."""
-    one = F.lit(1).cast("long")
-    return (
-        F.call_function("shiftleft", one, depth * 2)
-        + F.call_function("shiftleft", cx.cast("long"), depth)
-        + cy.cast("long")
-    )
 
+def _shared_depth(a: Column, b: Column) -> Column:
+    """Depth of the smallest cell that holds both keys; null if either is null."""
+    differing = a.bitwiseXOR(b)
+    return F.when(differing == 0, F.lit(_BITS)).otherwise(_BITS - F.ceil(F.length(F.bin(differing)) / 2)).cast("int")
 
-def _digit(depth: Column) -> Column:
-    """Child digit taken at ``depth``: 1 + north + 2 * west."""
-    shift = F.lit(_BITS) - depth
-    north = F.call_function("shiftright", F.col("_iy"), shift) % 2 == 1
-    east = F.call_function("shiftright", F.col("_ix"), shift) % 2 == 1
-    value = F.lit(1) + F.when(north, F.lit(1)).otherwise(F.lit(0)) + F.when(east, F.lit(0)).otherwise(F.lit(2))
-    return value.cast("string")
 
+def _crowded_depth(numbered: DataFrame, capacity: int, chunk_rows: int) -> DataFrame:
+    """Add ``_crowded``: depth of the deepest cell around each point with over ``capacity`` points, null if none.
 
-def _over_cells(
-    indexed: DataFrame, depths: list[int], parent: DataFrame | None, parent_rows: int, capacity: int
-) -> DataFrame:
-    """Cells (depth, cx, cy) over capacity among points under an over parent.
-
-    ``parent_rows`` is the size of ``parent``, already counted by the pass
-    that found it, so it decides the broadcast without another job.
+    ``numbered`` has ``_key`` and ``_n``, the place in the order of keys.  The
+    maximum over the pairs around a point is taken from two running maxima in
+    runs of ``capacity + 1`` rows, one up to the point and one from the point
+    ``capacity`` places before it, so its cost doesn't grow with the capacity.
     """
-    active = indexed
-    if parent is not None:
-        d0 = depths[0] - 1
-        pcx, pcy = _cell(d0)
-        keyed = indexed.withColumn("_pcx", pcx).withColumn("_pcy", pcy)
-        right = parent.select(F.col("cx").alias("_pcx"), F.col("cy").alias("_pcy"))
-        if parent_rows <= _BROADCAST_ROWS:
-            right = F.broadcast(right)
-        active = keyed.join(right, ["_pcx", "_pcy"], "left_semi")
-    cells = F.array(*[F.struct(F.lit(d).alias("depth"), _cell(d)[0].alias("cx"), _cell(d)[1].alias("cy")) for d in depths])
+    n = F.col("_n")
+    chunks = F.sequence(
+        F.greatest(F.floor((n - capacity) / chunk_rows), F.lit(0)), F.floor((n + capacity) / chunk_rows)
+    )
+    spread = numbered.withColumn("_chunk", F.explode(chunks))
+    in_chunk = W.partitionBy("_chunk").orderBy("_n")
+    first = F.greatest(F.col("_chunk") * chunk_rows - capacity, F.lit(0))
+    paired = spread.withColumn("_pair", _shared_depth(F.col("_key"), F.lead("_key", capacity).over(in_chunk))).withColumn(
+        "_run", F.floor((n - first) / (capacity + 1))
+    )
+    run = W.partitionBy("_chunk", "_run")
+    so_far = run.orderBy("_n").rowsBetween(W.unboundedPreceding, W.currentRow)
+    from_here = run.orderBy(F.desc("_n")).rowsBetween(W.unboundedPreceding, W.currentRow)
     return (
-        active.select(F.inline(cells))
-        .groupBy("depth", "cx", "cy")
-        .count()
-        .where(F.col("count") > capacity)
-        .select("depth", "cx", "cy")
+        paired.withColumn("_after", F.max("_pair").over(from_here))
+        .withColumn("_before", F.max("_pair").over(so_far))
+        .withColumn("_crowded", F.greatest("_before", F.lag("_after", capacity).over(in_chunk)))
+        .where(F.col("_chunk") == F.floor(n / chunk_rows))
     )
 
 
@@ -137,70 +126,27 @@ def quadtree_cells(
     *,
     capacity: int = 1000,
     max_depth: int = 30,
-    depths_per_pass: int = 5,
+    chunk_rows: int = _CHUNK_ROWS,
     x: str = "longitude",
     y: str = "latitude",
     id_col: str = "point_id",
 ) -> DataFrame:
-    """``(id, cell)``: the digit string from the root to each point's leaf."""
+    """``(id, cell)``: the digit string from the root to each point's leaf.
+
+    Points with a null or NaN coordinate are left out.
+    """
     if not 0 <= max_depth <= _BITS:
         raise ValueError(f"max_depth must be within 0..{_BITS}")
     indexed = with_deep_index(points.where(is_number(x) & is_number(y)).select(id_col, x, y), x, y)
-    over_by_depth: dict[int, DataFrame] = {}
-    over_sizes: dict[int, int] = {}
-    passes: list[DataFrame] = []
-    parent = None
-    depth = 0
-    while depth < max_depth:
-        block = list(range(depth, min(depth + depths_per_pass, max_depth)))
-        parent_rows = over_sizes[depth - 1] if parent is not None else 0
-        over = materialize(_over_cells(indexed, block, parent, parent_rows, capacity))
-        passes.append(over)
-        found = {r["depth"]: r["n"] for r in over.groupBy("depth").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for d in block:
-            if found.get(d):
-                over_by_depth[d] = over.where(F.col("depth") == d).select("cx", "cy")
-                over_sizes[d] = found[d]
-        last = block[-1]
-        if not found.get(last):
-            break
-        parent = over_by_depth[last]
-        depth = last + 1
-
-    # Every depth probes the same table of over-capacity nodes, keyed by one
-    # long, so the plan holds one broadcast that each lookup reuses.
-    result = indexed
-    markers = []
-    if over_sizes:
-        # Stored as a table: file scans of one table are recognised as the
-        # same input, checkpointed RDD scans are not.
-        path = run_folder(points.sparkSession, "quadtree_nodes")
-        write_table(
-            reduce(DataFrame.unionByName, passes).select(
-                _node_key(F.col("depth"), F.col("cx"), F.col("cy")).alias("_k"), F.lit(1).alias("_hit")
-            ),
-            path,
-        )
-        nodes = read_snapshot(points.sparkSession, path)
-        if sum(over_sizes.values()) <= _BROADCAST_ROWS:
-            nodes = F.broadcast(nodes)
-    for d in sorted(over_by_depth):
-        cx, cy = _cell(d)
-        flag = f"_o{d}"
-        result = (
-            result.withColumn("_k", _node_key(F.lit(d), cx, cy))
-            .join(nodes, "_k", "left")
-            .drop("_k")
-            .withColumnRenamed("_hit", flag)
-        )
-        markers.append(F.coalesce(F.col(flag), F.lit(0)))
-    leaf = F.lit(0)
-    for m in markers:
-        leaf = leaf + m
-    path = F.array_join(F.transform(F.sequence(F.lit(1), F.col("_leaf")), _digit), "")
-    return (
-        result.withColumn("_leaf", leaf)
-        .select(id_col, F.when(F.col("_leaf") == 0, F.lit("")).otherwise(path).alias("cell"))
+    key = F.shiftleft(_spread_bits(F.col("_ix")), 1).bitwiseOR(_spread_bits(F.col("_iy")))
+    # The row's position spreads points at one place over several tasks.
+    keyed = indexed.select(id_col, key.alias("_key"), F.monotonically_increasing_id().alias("_tie"))
+    numbered = number_rows(keyed, ["_key", "_tie"], "_n").drop("_tie")
+    depth = F.least(F.coalesce(F.col("_crowded"), F.lit(-1)) + 1, F.lit(max_depth))
+    # In base 4, a digit of the key is 2 * east + north.
+    digits = F.translate(F.lpad(F.conv(F.col("_key").cast("string"), 10, 4), _BITS, "0"), "0123", "3412")
+    return _crowded_depth(numbered, capacity, chunk_rows).select(
+        id_col, F.substring(digits, F.lit(1), depth).alias("cell")
     )
 
 

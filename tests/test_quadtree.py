@@ -37,9 +37,13 @@ def test_leaves_match_recursive_split(spark):
     pts += [(2005, 1e300, 10.0), (2006, float("inf"), 40.7), (2007, -73.9, float("-inf"))]
     df = spark.createDataFrame(pts + [(3000, None, 1.0), (3001, float("nan"), 2.0)],
                                "point_id long, longitude double, latitude double")
-    cells = quadtree_cells(df, capacity=10, depths_per_pass=3)
+    cells = quadtree_cells(df, capacity=10, chunk_rows=64)
     got = {r.point_id: r.cell for r in cells.collect()}
     assert got == _recursive(pts, 10, 30)
+    # A capacity above the rows of a chunk, one that nothing exceeds, and shallow trees.
+    for capacity, depth in ((100, 30), (1, 7), (500, 30), (10, 0)):
+        shallow = quadtree_cells(df, capacity=capacity, max_depth=depth, chunk_rows=32)
+        assert {r.point_id: r.cell for r in shallow.collect()} == _recursive(pts, capacity, depth)
     sizes = leaf_sizes(cells).collect()
     assert {r.cell: r.points for r in sizes} == Counter(got.values())
     assert all(r.depth == len(r.cell) and (r.points <= 10 or r.depth == 30) for r in sizes)
@@ -48,3 +52,9 @@ def test_leaves_match_recursive_split(spark):
 def test_small_input_stays_in_the_root(spark):
     df = spark.createDataFrame([(1, 1.0, 1.0), (2, 2.0, 2.0)], "point_id long, longitude double, latitude double")
     assert {r.cell for r in quadtree_cells(df, capacity=5).collect()} == {""}
+
+
+def test_plan_has_no_join(spark):
+    df = spark.createDataFrame([(i, float(i % 90), 1.0) for i in range(50)], "point_id long, longitude double, latitude double")
+    cells = quadtree_cells(df, capacity=5)
+    assert "Join" not in cells._jdf.queryExecution().toString()
