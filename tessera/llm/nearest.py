@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tessera.llm.common import stored
 from tessera.session import read_table
 
-#: Numbers (rows times dimensions) in one batch of queries, and rows in one tile of candidates.
+#: Numbers (rows times dimensions) in one batch of queries.
 BATCH_NUMBERS = 1 << 24
+#: Queries and candidates whose scores a task holds at once: a table of 2048 x 2048 longs.
 TILE_ROWS = 2048
 #: Tasks whose lists are merged together in the first step.
 MERGE_TASKS = 32
@@ -38,8 +39,10 @@ def usable(vector: Column) -> Column:
 
 
 def to_integers(vectors: np.ndarray, scale: int) -> np.ndarray:
-    """``floor(scale * x)`` of each component, as doubles."""
-    return np.floor(scale * vectors.astype(np.float64))
+    """``floor(scale * x)`` of each component, as doubles; beyond their range it is the largest one."""
+    most = np.finfo(np.float64).max
+    with np.errstate(over="ignore"):
+        return np.clip(np.floor(scale * vectors.astype(np.float64)), -most, most)
 
 
 def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -48,7 +51,8 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     Uses the fastest number type that holds every partial sum exactly.
     Products beyond the range of a long become its nearest bound.
     """
-    bound = np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1]
+    with np.errstate(over="ignore"):
+        bound = np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1]
     if bound < 1 << 24:
         return (a.astype(np.float32) @ b.astype(np.float32).T).astype(np.int64)
     if bound < 1 << 53:
@@ -95,13 +99,16 @@ def _lists(candidates: DataFrame, queries: list, scale: int, k: int) -> DataFram
                 rows = np.flatnonzero(sizes == size)
                 for at in range(0, len(rows), TILE_ROWS):
                     tile = rows[at : at + TILE_ROWS]
-                    scores = inner_products(query, to_integers(values[starts[tile, None] + np.arange(size)], scale))
-                    own = query_ids[:, None] == ids[tile][None, :]
-                    scores[own] = NO_SCORE
-                    top, names, found = best[size]
-                    tile_top, tile_names = best_columns(scores, ids[tile], k)
-                    merged = best_columns(np.hstack([top, tile_top]), np.hstack([names, tile_names]), k)
-                    best[size] = (*merged, found + len(tile) - own.sum(axis=1))
+                    shard = to_integers(values[starts[tile, None] + np.arange(size)], scale)
+                    for first in range(0, len(query), TILE_ROWS):
+                        part = slice(first, first + TILE_ROWS)
+                        scores = inner_products(query[part], shard)
+                        own = query_ids[part, None] == ids[tile][None, :]
+                        scores[own] = NO_SCORE
+                        top, names, found = (x[part] for x in best[size])
+                        tile_top, tile_names = best_columns(scores, ids[tile], k)
+                        top[:], names[:] = best_columns(np.hstack([top, tile_top]), np.hstack([names, tile_names]), k)
+                        found += len(tile) - own.sum(axis=1)
         for size, (top, names, found) in best.items():
             real = np.arange(k)[None, :] < found[:, None]
             query_ids = np.broadcast_to(sent.value[size][0][:, None], top.shape)
