@@ -179,26 +179,53 @@ def size_documents(docs: DataFrame) -> DataFrame:
     return stored(docs.select(row, "doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
 
 
-def mix_rows(docs: DataFrame, shards: int = 16, weights: dict | None = None, *, seed: int = 0) -> DataFrame:
+def first_words(text: Column, n: Column) -> Column:
+    """The first ``n`` words of a text with all that lies between them, line breaks included."""
+    # Each piece is a word and the gap after it; a gap at the start is a piece of its own.
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    gap_first = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+    return F.regexp_replace(F.array_join(F.slice(pieces, F.lit(1), (n + gap_first).cast("int")), ""), WORD_GAPS + r"\z", "")
+
+
+def mix_rows(
+    docs: DataFrame,
+    shards: int = 16,
+    weights: dict | None = None,
+    *,
+    seed: int = 0,
+    slice_words: int = 1 << 24,
+    least_copies: int = 100,
+) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``.
 
-    A document taken more than once is repeated, one taken in part keeps its
-    first words (joined by single blanks), and one not taken is left out.
-    Rows lie together by output shard, each shard in its own random order.
+    A document taken more than once is repeated, and one not taken is left
+    out.  The copy at which a source reaches its target is taken whole or not
+    at all, whichever is nearer; only if it is longer than the target divided
+    by ``least_copies`` is it cut after the last word needed.  Null and empty
+    texts have no words and are left out; rows that repeat each other are
+    separate documents.
+
+    Rows lie together by output shard, each shard in its own random order.  A
+    shard is written by as many tasks as it holds multiples of ``slice_words``.
     """
     rows = stored_rows(docs)
     sized = stored(rows.select("row", "doc.doc_id", "doc.source", word_count(F.col("doc.text")).alias("size")), "sizes")
+    cut = F.col("words") < F.col("_size")
+    short = F.col("_size") * least_copies <= F.col("_target")
     copies = (
         mix(sized, shards, weights, seed=seed)
-        .select("row", F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
-        .select("row", "_size", "_copy.*")
+        .select("row", F.col("size").alias("_size"), F.col("target").alias("_target"), F.explode("copies").alias("_copy"))
+        .select("row", "_size", "_target", "_copy.*")
+        .where(~short | (F.col("words") * 2 >= F.col("_size")))
+        .select("row", "shard", "shard_order", F.when(cut & ~short, F.col("words")).alias("_first"))
     )
-    words = F.filter(F.split("doc.text", WORD_GAPS), lambda w: w != "")
-    first_words = F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), " ")
-    text = F.when(F.col("words") < F.col("_size"), first_words).otherwise(F.col("doc.text"))
+    text = F.when(F.col("_first").isNull(), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("_first")))
+    slices = (sized.agg(F.sum("size")).first()[0] or 0) // (shards * slice_words) + 1
+    # The order is random, so equal parts of its range hold about as many rows each.
+    part = F.floor((F.shiftright("shard_order", 32) + (1 << 31)) * slices / (1 << 32))
     return (
         rows.join(copies, "row")
-        .repartition("shard", F.shiftright("shard_order", 60))
+        .repartitionById(shards * slices, (F.col("shard") * slices + part).cast("int"))
         .sortWithinPartitions("shard", "shard_order")
         .select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
     )
