@@ -1,11 +1,13 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on phrases typical of toxic text
-and one on phrases typical of ordinary text.  A text is cut into windows, and
-each window is compressed with both: the better the toxic dictionary does, the
-more toxic phrases the window holds.  The windows' differences are summed up
-in a few numbers per text, and a calibrated logistic curve turns them into a
-probability.
+Zstandard dictionaries are trained on phrases typical of toxic text and on
+phrases typical of ordinary text.  There are two toxic ones: the first holds
+what ordinary texts hardly ever say, where one occurrence tells a lot; the
+second what they say now and then, but do not keep repeating.  A text is cut
+into windows, and each window is compressed with all dictionaries: the better
+a toxic one does, the more of its phrases the window holds.  The windows'
+differences are summed up in a few numbers per text, and a calibrated logistic
+curve turns them into a probability.
 """
 
 from __future__ import annotations
@@ -23,25 +25,29 @@ from pyspark.sql import functions as F
 from tessera.llm.common import bounded_sample, id_remainder, stored
 from tessera.session import read_table
 
-WINDOW_WORDS = 64
-#: Shorter words are left out of windows: they compress alike with both dictionaries.
-LEAST_WORD = 4
+WINDOW_WORDS = 32
+#: Blanks before each window.  Zstandard stores a block as it is if compression
+#: saves only a few bytes; these always save more, so that a single match counts.
+PADDING = b" " * 64
 DICTIONARY_BYTES = 840
 #: Labelled ordinary texts to learn from; half as many toxic ones join them.
 SAMPLE_ROWS = 8000
+#: Longest part of a labelled text, in characters, from which phrases are learned.
+PASSAGE = 16384
 #: Length in bytes of the snippets by which typical phrases are found, and of the longest word starts.
 SNIPPET, LONGEST_START = 5, 8
 #: Shortest dictionary match.  Two blanks between words let a match that begins with a word be a letter shorter.
 LEAST_MATCH, GAP = 7, b"  "
-#: A snippet is typical if far more texts of one kind than of the other hold it this often.
-OFTEN = (1, 2, 4)
+#: A snippet is typical if far more texts of one kind than of the other hold it this often:
+#: at all for the first toxic dictionary, repeatedly for the second.
+AT_ALL, REPEATED = (1,), (2, 4)
 
 
 def windows(text: str | None) -> list[bytes]:
-    """The longer words of a text in lower case, in windows of 64."""
-    words = [w for w in (text or "").encode("utf-8", "replace").lower().split() if len(w) >= LEAST_WORD]
+    """All words of a text in lower case, in windows of 32."""
+    words = (text or "").encode("utf-8", "replace").lower().split()
     return [
-        GAP + GAP.join(words[i : i + WINDOW_WORDS]) + GAP for i in range(0, len(words), WINDOW_WORDS)
+        PADDING + GAP + GAP.join(words[i : i + WINDOW_WORDS]) + GAP for i in range(0, len(words), WINDOW_WORDS)
     ]
 
 
@@ -56,14 +62,16 @@ def _snippets(text: str) -> tuple[np.ndarray, np.ndarray]:
         views = views[(views[:, 1:-1] != 32).all(axis=1)].astype(np.int64)
         found.append(views @ (1 << 8 * np.arange(length)[::-1]))
     codes, times = np.unique(np.concatenate(found), return_counts=True)
-    return codes, np.minimum(times, max(OFTEN)).astype(np.int8)
+    return codes, np.minimum(times, max(AT_ALL + REPEATED)).astype(np.int8)
 
 
-def _typical(own: list[str], other: list[str], *, least_texts: int = 5, odds: float = 3.0) -> dict[bytes, int]:
+def _typical(
+    own: list[str], other: list[str], often: tuple[int, ...], *, least_texts: int = 5, odds: float = 3.0
+) -> dict[bytes, int]:
     """Snippets and word starts far more frequent in ``own`` than in ``other``, with the number of texts that have them.
 
-    Besides the texts that have a snippet at all, those that repeat it are
-    compared: a word that ordinary texts use now and then is still typical if
+    Compares the texts that have a snippet at least as many times as ``often``
+    says: a word that ordinary texts use now and then is still typical if
     toxic ones keep using it.  A single text that repeats it does not count.
     """
     (codes, times), (other_codes, other_times) = (
@@ -71,9 +79,9 @@ def _typical(own: list[str], other: list[str], *, least_texts: int = 5, odds: fl
     )
     scale = (len(other) + 1) / (len(own) + 1)
     typical = []
-    for often in OFTEN:
-        code, n = np.unique(codes[times >= often], return_counts=True)
-        there, m = np.unique(other_codes[other_times >= often], return_counts=True)
+    for least in often:
+        code, n = np.unique(codes[times >= least], return_counts=True)
+        there, m = np.unique(other_codes[other_times >= least], return_counts=True)
         elsewhere = np.zeros(len(code))
         _, at, place = np.intersect1d(code, there, assume_unique=True, return_indices=True)
         elsewhere[at] = m[place]
@@ -91,13 +99,15 @@ def _typical(own: list[str], other: list[str], *, least_texts: int = 5, odds: fl
     return {snippet: n for snippet, n in texts.items() if not repeats(snippet)}
 
 
-def train_dictionary(own: list[str], other: list[str], size: int = DICTIONARY_BYTES) -> bytes:
+def train_dictionary(
+    own: list[str], other: list[str], often: tuple[int, ...] = AT_ALL + REPEATED, size: int = DICTIONARY_BYTES
+) -> bytes:
     """Dictionary content of the phrases that set ``own`` texts apart from ``other`` ones.
 
     Greedily adds the phrase that covers most typical snippets not yet
     covered, per byte; the best phrases come last, where references are cheap.
     """
-    weight = _typical(own, other)
+    weight = _typical(own, other, often)
 
     def spans(phrase: bytes) -> list[tuple[int, int]]:
         inner = [(i, i + SNIPPET) for i in range(len(phrase) - SNIPPET + 1)]
@@ -146,34 +156,38 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass
 class Model:
-    """Both dictionaries and the calibration of the differences."""
+    """The dictionaries and the calibration of the differences."""
 
-    toxic: bytes
+    toxic: list[bytes]
     ordinary: bytes
-    centre: np.ndarray
-    scale: np.ndarray
-    weights: np.ndarray
+    centre: np.ndarray | float = 0.0
+    scale: np.ndarray | float = 1.0
+    weights: np.ndarray | None = None
 
     def differences(self, texts: list[str | None]) -> np.ndarray:
-        """Per text: mean, largest and three largest differences, two gains, the loss, and the number of windows."""
-        toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
+        """Per text its length, and for each toxic dictionary the mean, largest, summed and negative differences."""
+        ordinary, toxic = _compressor(self.ordinary), [_compressor(d) for d in self.toxic]
         rows = []
         for text in texts:
-            saved = [len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows(text)]
-            d = np.sort(np.array(saved or [0], dtype=np.float64))
-            gains = [np.maximum(d - 1, 0).mean(), np.maximum(d - 3, 0).mean(), np.minimum(d, 0).mean()]
-            rows.append([d.mean(), d[-1], d[-3:].mean(), *gains, np.log(len(d))])
-        return np.array(rows).reshape(-1, 7)
+            cut = windows(text) or [b""]
+            plain = np.array([len(ordinary.compress(w)) for w in cut], dtype=np.float64)
+            row = [np.log(len(cut))]
+            for compressor in toxic:
+                d = plain - [len(compressor.compress(w)) for w in cut]
+                row += [d.mean(), min(d.max(), 12), np.log1p(np.maximum(d - 1, 0).sum()), np.minimum(d, 0).mean()]
+            rows.append(row)
+        return np.array(rows, dtype=np.float64).reshape(len(rows), 1 + 4 * len(toxic))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability that each text is toxic."""
         x = (self.differences(texts) - self.centre) / self.scale
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
-    def calibrate(self, texts: list[str | None], labels: np.ndarray, *, ridge: float = 0.01) -> None:
-        """Fit the logistic curve by Newton's method."""
-        x = self.differences(texts)
-        self.centre, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-9
+    def calibrate(self, x: np.ndarray, labels: np.ndarray, *, ridge: float = 0.01) -> None:
+        """Fit the logistic curve to the differences of labelled texts by Newton's method."""
+        spread = x.std(axis=0)
+        # What is the same for all labelled texts tells nothing, and must not for unseen ones.
+        self.centre, self.scale = x.mean(axis=0), np.where(spread > 1e-6, spread, np.inf)
         x = np.column_stack([(x - self.centre) / self.scale, np.ones(len(x))])
         w = np.zeros(x.shape[1])
         for _ in range(30):
@@ -194,20 +208,31 @@ def fit(labelled: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -> Model | None:
 
     Learns from about ``sample_rows`` ordinary rows and half as many toxic ones: two of three for the
     dictionaries, the rest for the calibration, so that it sees texts that the
-    dictionaries have not.
+    dictionaries have not.  Of a text longer than ``PASSAGE`` characters, the dictionaries
+    learn from a passage of that length at a random place; the calibration, like the
+    scores, uses whole texts, which stay in the tasks.
     """
-    part = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(3)).alias("part")
+    part = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(3))
     rows = _chosen(labelled.select("doc_id", "text", "toxic"), sample_rows).where("text is not null")
-    sample = rows.select("doc_id", "text", "toxic", part).collect()
-    sample.sort(key=lambda r: r["doc_id"])
-    texts = {y: [r["text"] for r in sample if r["toxic"] == y and r["part"] > 0] for y in (0, 1)}
-    held = [r for r in sample if r["part"] == 0]
-    labels = np.array([r["toxic"] for r in held], dtype=np.float64)
-    if not texts[0] or not texts[1] or len(set(labels)) < 2:
+    room = F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("doc_id", F.lit(12)), room) + 1).cast("int")
+    passages = rows.where(part > 0).select("doc_id", F.substring("text", start, F.lit(PASSAGE)).alias("text"), "toxic")
+    sample = sorted(passages.collect(), key=lambda r: (r["doc_id"], r["text"]))
+    bad, good = ([r["text"] for r in sample if r["toxic"] == y] for y in (1, 0))
+    if not bad or not good:
         return None
-    none = np.zeros(7)
-    model = Model(train_dictionary(texts[1], texts[0]), train_dictionary(texts[0], texts[1]), none, none, none)
-    model.calibrate([r["text"] for r in held], labels)
+    toxic = [train_dictionary(bad, good, often) for often in (AT_ALL, REPEATED)]
+    model = Model(toxic, train_dictionary(good, bad))
+
+    @F.pandas_udf("array<double>")
+    def differences(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(model.differences(list(texts))))
+
+    held = sorted(tuple(r) for r in rows.where(part == 0).select("toxic", differences("text")).collect())
+    labels = np.array([y for y, _ in held], dtype=np.float64)
+    if len(set(labels)) < 2:
+        return None
+    model.calibrate(np.array([x for _, x in held]), labels)
     return model
 
 
