@@ -20,19 +20,30 @@ from tessera.operators.joins import sized_join
 from tessera.operators.proximity import DEFAULT_BROADCAST_ROWS, DEFAULT_ROWS_PER_TASK, join_cells
 from tessera.session import materialize
 
-_AROUND = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
+#: Points are joined by blocks of this many cells each way, as a power of two.
+_BLOCK_BITS = 3
+
+
+def _in_blocks(places: DataFrame) -> DataFrame:
+    """``x, y`` of each place with every block, ``_kx, _ky``, that can hold neighbours.
+
+    Neighbours are at most two cells away.  Many places have these cells all
+    in one block, so they come once; the others come for two or four blocks.
+    """
+
+    def blocks(cell: str) -> Column:
+        return F.explode(F.array_distinct(F.array(*[F.shiftright(F.col(cell) + d, _BLOCK_BITS) for d in (-2, 2)])))
+
+    return places.select("x", "y", "cy", blocks("cx").alias("_kx")).select("x", "y", "_kx", blocks("cy").alias("_ky"))
 
 
 def _around(few: DataFrame, others: DataFrame, value: Column, radius: float, broadcast_rows: int, rows_per_task: int) -> DataFrame:
     """Each location of ``few`` with each neighbouring one of ``others`` and its ``value``: ``x, y, value``."""
-    offsets = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy")) for dx, dy in _AROUND])
-    probe = few.select("x", "y", "cx", "cy", F.inline(offsets)).select(
-        "x", "y", (F.col("cx") + F.col("dx")).alias("_kx"), (F.col("cy") + F.col("dy")).alias("_ky")
-    )
     target = others.select(
-        F.col("x").alias("_bx"), F.col("y").alias("_by"), value.alias("value"), F.col("cx").alias("_kx"), F.col("cy").alias("_ky")
+        F.col("x").alias("_bx"), F.col("y").alias("_by"), value.alias("value"),
+        *[F.shiftright(c, _BLOCK_BITS).alias(k) for c, k in (("cx", "_kx"), ("cy", "_ky"))],
     )
-    joined = join_cells(probe, target, broadcast_rows, rows_per_task)
+    joined = join_cells(_in_blocks(few), target, broadcast_rows, rows_per_task)
     return joined.where(planar_distance("x", "y", "_bx", "_by") < radius).select("x", "y", "value")
 
 
@@ -61,10 +72,10 @@ def density_clusters(
         in_close_cells(rows.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"), F.min("point_id").alias("first")), radius)
     )
     totals = places.groupBy("cx", "cy").agg(F.sum("w").alias("total"))
-    full = totals.where(F.col("total") >= least).select("cx", "cy", F.lit(True).alias("full"))
+    full = materialize(totals.where(F.col("total") >= least).select("cx", "cy", F.lit(True).alias("full")))
     judged = materialize(sized_join(places, full, ["cx", "cy"], "left", **sizes))
     thin = judged.where(F.col("full").isNull())
-    core_places = (
+    core_places = materialize(
         _around(thin, places, F.col("w"), radius, **sizes).groupBy("x", "y").agg(F.sum("value").alias("near"))
         .where(F.col("near") >= least).select("x", "y", F.lit(True).alias("dense"))
     )

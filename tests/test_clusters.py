@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tessera.operators import closeness, proximity
+from tessera.operators import closeness, clusters, proximity
 from tessera.operators.clusters import density_clusters
 from tessera.operators.components import connected
 
@@ -66,3 +66,13 @@ def test_counts_of_crowded_cells_equal_the_listed_pairs(spark):
     expected = pairs.selectExpr("sum(aw * bw) AS n").first().n
     for compared in (4, 4096):
         assert closeness.count_pairs(locations, radius=2.0, compared=compared).first().close_pairs == expected
+
+
+def test_places_are_sent_to_few_blocks(spark):
+    places = spark.range(4096).selectExpr("double(id % 64) AS x", "double(id div 64) AS y", "id % 64 - 32 AS cx", "id div 64 - 32 AS cy")
+    sent = {}
+    for r in clusters._in_blocks(places).collect():
+        sent.setdefault((int(r.x) - 32, int(r.y) - 32), []).append((r._kx, r._ky))
+    assert sum(map(len, sent.values())) < 2.5 * len(sent)
+    for (cx, cy), blocks in sent.items():
+        assert sorted(blocks) == sorted({((cx + dx) // 8, (cy + dy) // 8) for dx in range(-2, 3) for dy in range(-2, 3)})
