@@ -10,11 +10,23 @@ broadcast after counting it, and joined by shuffling if it is too large.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_ROWS_PER_TASK = 1_000_000
+GROUPED_ROWS_PER_TASK = 500_000
+
+
+def parted(df: DataFrame, keys: list[str], rows_per_task: int = GROUPED_ROWS_PER_TASK) -> DataFrame:
+    """``df`` with rows of equal ``keys`` in one partition, in as many partitions as its counted rows need.
+
+    Grouping by ``keys``, or by them and further columns, then moves no rows
+    again, and the groups that a task holds do not grow with the table.
+    """
+    return df.repartition(max(1, math.ceil(df.count() / rows_per_task)), *keys)
 
 
 def sized_join(

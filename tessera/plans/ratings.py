@@ -18,6 +18,7 @@ from tessera.functions.ratings import loaded_line
 from tessera.operators import fragments as frag
 from tessera.operators import ratings as rt
 from tessera.operators import recommendations
+from tessera.operators.joins import parted
 from tessera.session import materialize, read_table, run_folder
 from tessera.sources.readers import read_rating_text
 from tessera.sources.writers import read_snapshot, store_named, write_table
@@ -193,32 +194,29 @@ def write_hybrid_fragments(spark: SparkSession, folder: str, out: str | None = N
 def fragment_sizes(df: DataFrame) -> DataFrame:
     """``(scheme, fragment, row_count, distinct_rows)`` for B1, B2 and B3.
 
-    Source rows are first collapsed to distinct rows with their multiplicity
-    (one shuffle, combined map-side).  Membership is a test on the row's own
-    rating, so every fragment is sized in one aggregation over those rows:
-    a horizontal fragment's distinct rows are the distinct rows it accepts,
-    and a B2 fragment's distinct rows are the distinct projections it
-    accepts.  Empty fragments report zeros.
+    Fragments with the same columns are sized together: the rows are collapsed
+    to distinct ones on these columns, with their multiplicity, and each
+    fragment's range is tested on them.  Rows of one user and movie share a
+    partition, and a task holds a limited number of rows however large the
+    table is.  Empty fragments report zeros.
     """
-    d = df.groupBy(*COLS).agg(F.count(F.lit(1)).alias("_c"))
-    measures = []
+    members: dict[tuple[str, ...], list[tuple[str, str, frag.Range]]] = {}
     for scheme in (frag.B1, frag.B3):
-        for name, rng in scheme.fragments:
-            p = rng.predicate(F.col(scheme.column))
-            measures.append((scheme.name, name, F.sum(F.when(p, F.col("_c"))), F.count(F.when(p, 1))))
+        members.setdefault(tuple(COLS), []).extend((scheme.name, name, rows) for name, rows in scheme.fragments)
     for f in frag.B2.fragments:
-        p = f.rows.predicate(F.col(frag.B2.column)) if f.rows is not None else F.lit(True)
-        projection = F.struct(*[F.col(c) for c in f.columns])
-        measures.append(("B2", f.name, F.sum(F.when(p, F.col("_c"))), F.count_distinct(F.when(p, projection))))
-    aggs = []
-    for i, (_, _, rows, distinct) in enumerate(measures):
-        aggs += [F.coalesce(rows, F.lit(0)).cast("long").alias(f"_r{i}"), distinct.cast("long").alias(f"_d{i}")]
-    sized = F.array(*[
-        F.struct(F.lit(s).alias("scheme"), F.lit(n).alias("fragment"), F.col(f"_r{i}").alias("row_count"),
-                 F.col(f"_d{i}").alias("distinct_rows"))
-        for i, (s, n, _, _) in enumerate(measures)
-    ])
-    return d.agg(*aggs).select(F.inline(sized))
+        members.setdefault(f.columns, []).append(("B2", f.name, f.rows))
+    rows = parted(df.select(*COLS), ["userid", "movieid"])
+    sized = []
+    for columns, fragments in members.items():
+        distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_c"))
+        aggs, sizes = [], []
+        for i, (scheme, name, rng) in enumerate(fragments):
+            held = rng.predicate(F.col("rating")) if rng is not None else F.lit(True)
+            aggs += [F.coalesce(F.sum(F.when(held, F.col("_c"))), F.lit(0)).alias(f"_r{i}"), F.count(F.when(held, 1)).alias(f"_d{i}")]
+            sizes.append(F.struct(F.lit(scheme).alias("scheme"), F.lit(name).alias("fragment"),
+                                  F.col(f"_r{i}").alias("row_count"), F.col(f"_d{i}").alias("distinct_rows")))
+        sized.append(distinct.agg(*aggs).select(F.inline(F.array(*sizes))))
+    return reduce(DataFrame.unionByName, sized)
 
 
 def rating_fragment_sizes(spark: SparkSession, folder: str) -> DataFrame:
