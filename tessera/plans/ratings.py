@@ -18,7 +18,7 @@ from tessera.functions.ratings import loaded_line
 from tessera.operators import fragments as frag
 from tessera.operators import ratings as rt
 from tessera.operators import recommendations
-from tessera.operators.joins import parted
+from tessera.operators.joins import parted, sized_join
 from tessera.session import materialize, read_table, run_folder
 from tessera.sources.readers import read_rating_text
 from tessera.sources.writers import read_snapshot, store_named, write_table
@@ -369,36 +369,78 @@ def audit_fragment_store(source: DataFrame, folder: str) -> DataFrame:
     spark = source.sparkSession
     src = source.select(*COLS)
     tagged = StructType([StructField("fragment", StringType())] + [src.schema[c] for c in COLS])
-    out = []
-    for scheme in (frag.B1, frag.B3):
-        stored = read_snapshot(spark, f"{folder}/{scheme.name}", schema=tagged)
-        missing = frag.missing_rows(src, {tuple(COLS): stored.select(*COLS)})
-        overlap = frag.overlapping_rows(stored, COLS)
-        rebuilt = frag.reconstruction_counts_union(src.distinct(), frag.rebuild_union(stored))
-        out.append((scheme.name, missing, overlap, rebuilt))
+    schemes = (frag.B1, frag.B3)
     held = {
         f.name: read_snapshot(spark, f"{folder}/B2/{f.name}", schema=StructType([src.schema[c] for c in f.columns]))
         for f in frag.B2.fragments
     }
-    users, values = held["f2"], held["f1"].unionByName(held["f3"])
-    missing = frag.missing_rows(src, {("userid", "movieid"): users, ("movieid", "rating"): values})
-    same_columns = held["f1"].withColumn("fragment", F.lit("f1")).unionByName(
-        held["f3"].withColumn("fragment", F.lit("f3"))
+    # Source rows and all fragments that keep the user meet in one grouping by row.
+    marks = ["source", "B1", "B3", "users"]
+
+    def marked(rows: DataFrame, mark: str, value: Column) -> DataFrame:
+        return rows.select(*COLS, *[(value if m == mark else F.lit(None)).cast("int").alias(m) for m in marks])
+
+    parts = [marked(src, "source", F.lit(1))]
+    for scheme in schemes:
+        stored = read_snapshot(spark, f"{folder}/{scheme.name}", schema=tagged)
+        place = F.array_position(F.array(*map(F.lit, scheme.names)), F.col("fragment"))
+        parts.append(marked(stored, scheme.name, place))
+    parts.append(marked(held["f2"].withColumn("rating", F.lit(None).cast(src.schema["rating"].dataType)), "users", F.lit(1)))
+    rows = parted(reduce(DataFrame.unionByName, parts), ["userid", "movieid"]).groupBy(*COLS).agg(
+        F.count("source").alias("n"), F.max("users").alias("users"),
+        *[f(s.name).alias(f"{s.name}_{end}") for s in schemes for end, f in (("low", F.min), ("high", F.max))],
     )
-    overlap = frag.overlapping_rows(same_columns, ["movieid", "rating"])
-    rebuilt = frag.reconstruction_counts_join(src, users, values, ["movieid"])
-    out.append(("B2", missing, overlap, rebuilt))
-    one = [F.lit(1).alias("_one")]
-    rows = []
-    for name, missing, overlap, rebuilt in out:
-        row = (
-            missing.select("*", *one)
-            .join(overlap.select("*", *one), "_one")
-            .join(rebuilt.select(F.col("missing_rows").alias("lost_rows"), "spurious_rows", *one), "_one")
-        )
-        rows.append(row.select(F.lit(name).alias("scheme"), "missing_rows", "overlapping_rows", "lost_rows",
-                               "spurious_rows"))
-    return reduce(DataFrame.unionByName, rows).withColumn(
+    # Distinct (movieid, rating) pairs; as structs they also match where a part is null.
+    values = materialize(
+        held["f1"].withColumn("place", F.lit(1)).unionByName(held["f3"].withColumn("place", F.lit(3)))
+        .groupBy(F.struct("movieid", "rating").alias("value"))
+        .agg((F.min("place") < F.max("place")).alias("twice"))
+    )
+    rows = sized_join(
+        rows.withColumn("value", F.struct("movieid", "rating")), values.select("value", F.lit(True).alias("valued")), ["value"], "left"
+    )
+
+    def rows_where(cond: Column) -> Column:
+        return F.count(F.when(cond, 1))
+
+    n, valued, counts = F.col("n"), F.coalesce("valued", F.lit(False)), []
+    for s in schemes:
+        low, high = F.col(f"{s.name}_low"), F.col(f"{s.name}_high")
+        counts += [
+            F.sum(F.when(low.isNull(), n).otherwise(0)).alias(f"{s.name}_missing"),
+            rows_where(low < high).alias(f"{s.name}_twice"),
+            rows_where((n > 0) & low.isNull()).alias(f"{s.name}_lost"),
+            rows_where((n == 0) & low.isNotNull()).alias(f"{s.name}_spurious"),
+        ]
+    pairs = rows.groupBy("userid", "movieid").agg(
+        *counts,
+        F.coalesce(F.max("users"), F.lit(0)).cast("long").alias("user"),
+        F.sum(n).alias("all"), F.sum(F.when(valued, n).otherwise(0)).alias("all_valued"),
+        rows_where(n > 0).alias("distinct"), rows_where((n > 0) & valued).alias("distinct_valued"),
+    )
+    # A row is held by B2 if both its projections are.
+    own = [f"{s.name}_{c}" for s in schemes for c in ("missing", "twice", "lost", "spurious")]
+    movies = pairs.groupBy("movieid").agg(
+        *[F.sum(c).alias(c) for c in own],
+        F.sum(F.col("all") - F.col("user") * F.col("all_valued")).alias("B2_missing"),
+        F.sum(F.col("distinct") - F.col("user") * F.col("distinct_valued")).alias("B2_lost"),
+        F.sum(F.col("user") * F.col("distinct_valued")).alias("B2_held"),
+        F.sum("user").alias("users"),
+    )
+    per_movie = values.groupBy(F.col("value.movieid").alias("movieid")).agg(F.count(F.lit(1)).alias("ratings"))
+    # The rebuild joins each movie's users to its ratings.
+    rebuilt = F.coalesce(F.col("users") * F.col("ratings"), F.lit(0))
+    total = movies.join(per_movie, "movieid", "left").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*own, "B2_missing", "B2_lost")],
+        F.coalesce(F.sum(rebuilt - F.col("B2_held")), F.lit(0)).alias("B2_spurious"),
+    )
+    twice = values.agg(F.count(F.when(F.col("twice"), 1)).alias("B2_twice"))
+    columns = {"missing": "missing_rows", "twice": "overlapping_rows", "lost": "lost_rows", "spurious": "spurious_rows"}
+    audits = F.array(*[
+        F.struct(F.lit(s).alias("scheme"), *[F.col(f"{s}_{c}").cast("long").alias(name) for c, name in columns.items()])
+        for s in ("B1", "B3", "B2")
+    ])
+    return total.crossJoin(twice).select(F.inline(audits)).withColumn(
         "reconstructs", (F.col("lost_rows") == 0) & (F.col("spurious_rows") == 0)
     )
 

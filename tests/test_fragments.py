@@ -98,6 +98,35 @@ def test_stored_audit_sees_a_lost_partition(spark, scratch_dir):
     assert bad["B1"] == good["B1"] and bad["B2"] == good["B2"]
 
 
+def test_stored_audit_of_damaged_fragments_equals_the_general_operators(spark, scratch_dir):
+    rows = [(u, m, r) for u in (1, 2, None) for m in (1, 2, None) for r in (1.0, 2.75, 3.0, 4.5, None, float("nan"))]
+    df = _df(spark, rows + rows[:20] + [(5, 7, 2.0), (6, 8, 4.5)]).select(*plans.COLS)
+    # The store is made from other rows, so that fragments both lack and invent some.
+    plans.store_all_fragments(df.where("movieid is null or movieid < 8").unionByName(_df(spark, [(9, 1, 5.0), (9, 9, 2.0)]).select(*plans.COLS)), scratch_dir)
+    spark.createDataFrame([(8, 4.5), (1, 1.0)], "movieid int, rating float").write.mode("append").parquet(f"{scratch_dir}/B2/f3")
+    audit = plans.audit_fragment_store(df, scratch_dir)
+    found = {r.scheme: (r.missing_rows, r.overlapping_rows, (r.lost_rows, r.spurious_rows)) for r in audit.collect()}
+    expected = {}
+    for name in ("B1", "B3"):
+        tagged = spark.read.parquet(f"{scratch_dir}/{name}").select("fragment", *plans.COLS)
+        expected[name] = (
+            frag.missing_rows(df, {tuple(plans.COLS): tagged.drop("fragment")}).first()[0],
+            frag.overlapping_rows(tagged, plans.COLS).first()[0],
+            tuple(frag.reconstruction_counts_union(df.distinct(), frag.rebuild_union(tagged)).first()),
+        )
+    low, users, high = (spark.read.parquet(f"{scratch_dir}/B2/{f}") for f in ("f1", "f2", "f3"))
+    values = low.unionByName(high)
+    same = low.selectExpr("'f1' AS fragment", "*").unionByName(high.selectExpr("'f3' AS fragment", "*"))
+    expected["B2"] = (
+        frag.missing_rows(df, {("userid", "movieid"): users, ("movieid", "rating"): values}).first()[0],
+        frag.overlapping_rows(same, ["movieid", "rating"]).first()[0],
+        tuple(frag.reconstruction_counts_join(df, users, values, ["movieid"]).first()),
+    )
+    assert found == expected
+    # All schemes are audited from one shuffle of the rows; the others move counts.
+    assert audit._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
+
+
 def _general_audits(src):
     """The three audits computed from fragment DataFrames with the general operators."""
     cols = ["userid", "movieid", "rating"]
