@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import run_folder
 
 #: The characters that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WORD_GAPS = r"[\x20\x09-\x0D]+"
+#: Bytes of rows that a task hands to Python at once.
+BATCH_BYTES = 2 << 20
+
+
+def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
+    """From now on, tasks of this session hand rows to Python in batches of about ``size`` bytes.
+
+    By default a batch holds up to 10,000 rows, often all texts of a task.  The
+    task then keeps them and all that is computed from them in memory together.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

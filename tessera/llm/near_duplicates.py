@@ -36,7 +36,8 @@ MANTISSA_BITS = 10
 REGISTERS = BANDS * ROWS
 #: Estimates this far below the threshold are dropped: over five standard deviations of the estimate at 0.8.
 MARGIN = 0.12
-CACHED_WORDS = 500_000
+#: A full cache is emptied; the common words soon return.
+CACHED_WORDS = 100_000
 
 
 class _WordHashes(dict):
