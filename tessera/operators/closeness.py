close_pairs_all_points: compare points in blocks of cells

Symptom: counting close pairs shuffled about twenty times as much as it read.
Evidence: each grid cell was copied to its twelve neighbours with all its totals, and the found cell pairs were then joined to their points in two more shuffles.
Fix: points of thinly filled cells go to their own block of 4 x 4 cells and to the two to four blocks ahead, and are compared there in one join. Only cells with more than 64 places, and those around them, still go through the totals.
Effect: at 1 GB of input CPU 679 -> 373 s, shuffle 2.88 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 185 MB; at 6 GB of input CPU 2090 -> 1050 s, shuffle 18.00 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 547 -> 382 s, shuffle 2.88 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 185 MB.

@@ -1,12 +1,16 @@
 """How many pairs of points lie close to each other, cell by cell, without listing them.
 
 Locations are put in square cells so small that any two in one cell are close.
-For two neighbouring cells the boxes around their locations often settle the
-matter: if the boxes' furthest corners are close, all pairs count and the
-totals are multiplied; if the boxes are too far apart, none does.  Otherwise the
-locations are compared one by one, or, where that would be many comparisons,
-both cells are cut into sixteen and their parts go through the same steps.  So
-only places at about the limiting distance from each other are ever compared.
+Most cells hold few locations.  These are sent once to their own block of cells and
+to the few blocks around it that can hold close ones, and compared there.
+
+Pairs of neighbouring cells of which one is crowded are settled by the boxes
+around their locations where possible: if the boxes' furthest corners are close,
+all pairs count and the totals are multiplied; if the boxes are too far apart,
+none does.  Otherwise the locations are compared one by one, or, where that would
+be many comparisons, both cells are cut into sixteen and their parts go through
+the same steps.  So the work for a crowded place does not grow with the square of
+its locations.
 
 Coordinates may be as large as 10^9 times the radius; larger ones are close
 only to points with the same coordinate.
@@ -25,6 +29,8 @@ from tessera.session import materialize
 
 #: Most comparisons of single locations for one pair of cells.
 COMPARED = 4096
+#: Locations meet in blocks of this many cells each way, as a power of two.
+_BLOCK_BITS = 2
 #: Cells at this number of sides from the origin hold points of one coordinate only.
 _FAR = 2.0**52
 #: With the own cell, these neighbours meet every unordered pair of cells that can hold close points.
@@ -43,6 +49,38 @@ def in_close_cells(locations: DataFrame, radius: float) -> DataFrame:
     return locations.withColumn("cx", close_cell(F.col("x"), radius)).withColumn("cy", close_cell(F.col("y"), radius))
 
 
+def cell_totals(locations: DataFrame) -> DataFrame:
+    """``cx, cy, n, w, squares`` of each cell: its locations, their total weight and the sum of the squared weights."""
+    return locations.groupBy("cx", "cy").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("w").alias("w"), F.sum(F.col("w") * F.col("w")).alias("squares")
+    )
+
+
+def _sent_ahead(locations: DataFrame) -> DataFrame:
+    """``locations`` with each block, ``kx, ky``, that can hold close ones further ahead: two to four blocks."""
+
+    def blocks(cell: str, *steps: int) -> Column:
+        return F.explode(F.array_distinct(F.array(*[F.shiftright(F.col(cell) + d, _BLOCK_BITS) for d in steps])))
+
+    return locations.select("*", blocks("cx", 0, 2).alias("kx")).select("*", blocks("cy", -2, 2).alias("ky"))
+
+
+def _met_in_blocks(locations: DataFrame, radius: float) -> DataFrame:
+    """Close locations of different cells, compared one by one: ``acx, acy, bcx, bcy, pairs``.
+
+    The join sorts its sides, so a task holds the locations of one block at a time.
+    """
+    columns = ["x", "y", "w", "cx", "cy"]
+    rows = locations.select(*columns)
+    a = _sent_ahead(rows).toDF(*[f"a{c}" for c in columns], "kx", "ky")
+    b = rows.select(
+        *[F.col(c).alias(f"b{c}") for c in columns], *[F.shiftright(f"c{c}", _BLOCK_BITS).alias(f"k{c}") for c in "xy"]
+    )
+    ahead = (F.col("bcx") > F.col("acx")) | ((F.col("bcx") == F.col("acx")) & (F.col("bcy") > F.col("acy")))
+    close = a.join(b.hint("merge"), ["kx", "ky"]).where(ahead & (planar_distance("ax", "ay", "bx", "by") < radius))
+    return close.select("acx", "acy", "bcx", "bcy", (F.col("aw") * F.col("bw")).alias("pairs"))
+
+
 def _groups(members: DataFrame, *keys: str) -> DataFrame:
     return members.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -69,15 +107,29 @@ def _judged(pairs: DataFrame, radius: float) -> DataFrame:
     )
 
 
-def close_pairs_between_cells(locations: DataFrame, *, radius: float, compared: int = COMPARED, **options) -> DataFrame:
+def close_pairs_between_cells(
+    locations: DataFrame, totals: DataFrame, *, radius: float, compared: int = COMPARED, **options
+) -> DataFrame:
     """Number of close pairs between neighbouring cells: ``acx, acy, bcx, bcy, pairs``, where there are any.
 
     ``locations`` holds distinct ones with weights, ``x, y, w``, and their
-    cells (:func:`in_close_cells`), stored.  Each pair of different cells comes
-    once or, after a cut, a few times.  ``options`` go to the joins (:func:`sized_join`).
+    cells (:func:`in_close_cells`), ``totals`` those of the cells
+    (:func:`cell_totals`), both stored.  A pair of different cells may come
+    several times, with a part of its close pairs each.  ``options`` go to the
+    joins (:func:`sized_join`).
     """
-    root = F.struct("cx", "cy")
-    members = locations.select("x", "y", "w", root.alias("root"), F.lit("").alias("part"))
+    thin = math.isqrt(compared)
+    crowded = totals.where(F.col("n") > thin).select("cx", "cy")
+    found = [_met_in_blocks(sized_join(locations, crowded, ["cx", "cy"], "left_anti", **options), radius)]
+    if crowded.isEmpty():
+        return found[0]
+    near = crowded
+    for c in ("cx", "cy"):
+        near = near.withColumn(c, F.explode(F.array(*[F.col(c) + d for d in range(-2, 3)])))
+    members = materialize(
+        sized_join(locations, near.distinct(), ["cx", "cy"], "left_semi", **options)
+        .select("x", "y", "w", F.struct("cx", "cy").alias("root"), F.lit("").alias("part"))
+    )
     cells = _groups(members, "root", "part")
     ahead = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy")) for dx, dy in _FORWARD])
     probe = (
@@ -85,8 +137,7 @@ def close_pairs_between_cells(locations: DataFrame, *, radius: float, compared:
         .select("a", (F.col("a.root.cx") + F.col("dx")).alias("kx"), (F.col("a.root.cy") + F.col("dy")).alias("ky"))
     )
     target = _side(cells, "b").select("b", F.col("b.root.cx").alias("kx"), F.col("b.root.cy").alias("ky"))
-    pairs = probe.join(target, ["kx", "ky"]).select("a", "b")
-    found = []
+    pairs = probe.join(target, ["kx", "ky"]).select("a", "b").where(F.greatest("a.n", "b.n") > thin)
     while True:
         judged = materialize(_judged(pairs, radius))
         roots = [F.col(f"{s}.root.{c}").alias(f"{s}{c}") for s in "ab" for c in ("cx", "cy")]
@@ -129,10 +180,9 @@ def count_pairs(locations: DataFrame, *, radius: float, **options) -> DataFrame:
     ``locations`` holds distinct finite ones with their number of elements, ``x, y, w``.
     """
     placed = materialize(in_close_cells(locations, radius))
-    within = placed.groupBy("cx", "cy").agg(
-        ((F.sum("w") * F.sum("w") - F.sum(F.col("w") * F.col("w"))) / 2).cast("long").alias("pairs")
-    )
-    between = close_pairs_between_cells(placed, radius=radius, **options)
-    return within.select("pairs").unionByName(between.select("pairs")).agg(
+    totals = materialize(cell_totals(placed))
+    within = totals.select(((F.col("w") * F.col("w") - F.col("squares")) / 2).cast("long").alias("pairs"))
+    between = close_pairs_between_cells(placed, totals, radius=radius, **options)
+    return within.unionByName(between.select("pairs")).agg(
         F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("close_pairs")
     )

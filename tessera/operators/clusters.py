@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import is_finite, planar_distance
-from tessera.operators.closeness import close_pairs_between_cells, in_close_cells
+from tessera.operators.closeness import cell_totals, close_pairs_between_cells, in_close_cells
 from tessera.operators.components import connected
 from tessera.operators.joins import sized_join
 from tessera.operators.proximity import DEFAULT_BROADCAST_ROWS, DEFAULT_ROWS_PER_TASK, join_cells
@@ -84,7 +84,8 @@ def density_clusters(
     cores = materialize(judged.where("is_core"))
     cells = materialize(cores.groupBy("cx", "cy").agg(F.min("first").alias("id")))
     # Links between cells, each known by the smallest id of its core points.
-    pairs = close_pairs_between_cells(cores, radius=radius, **sizes).select("acx", "acy", "bcx", "bcy").distinct()
+    between = close_pairs_between_cells(cores, materialize(cell_totals(cores)), radius=radius, **sizes)
+    pairs = between.select("acx", "acy", "bcx", "bcy").distinct()
     ends = pairs.join(cells.toDF("acx", "acy", "a"), ["acx", "acy"]).join(cells.toDF("bcx", "bcy", "b"), ["bcx", "bcy"])
     labels = cells.join(connected(ends.select("a", "b"), **sizes), cells["id"] == F.col("node"), "left").select(
         "cx", "cy", F.coalesce("component", "id").alias("cluster_id")

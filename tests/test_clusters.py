@@ -68,6 +68,32 @@ def test_counts_of_crowded_cells_equal_the_listed_pairs(spark):
         assert closeness.count_pairs(locations, radius=2.0, compared=compared).first().close_pairs == expected
 
 
+def test_locations_are_sent_to_few_blocks_and_meet_all_close_ones(spark):
+    cells = [(cx, cy) for cx in range(-9, 9) for cy in range(-9, 9)]
+    sent = {}
+    for r in closeness._sent_ahead(spark.createDataFrame(cells, "cx long, cy long")).collect():
+        sent.setdefault((r.cx, r.cy), []).append((r.kx, r.ky))
+    assert sum(map(len, sent.values())) <= 3 * len(cells)
+    for cx, cy in cells:
+        reached = {((cx + dx) >> 2, (cy + dy) >> 2) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)}
+        assert reached <= set(sent[cx, cy])
+        assert len(sent[cx, cy]) == len(set(sent[cx, cy]))
+
+
+def test_crowded_cells_among_thin_ones_are_counted_once(spark):
+    rng = random.Random(8)
+    places = {(round(rng.uniform(-9, 9), 2), round(rng.uniform(-9, 9), 2)) for _ in range(250)}
+    places |= {(round(rng.uniform(0, 1.5), 3), round(rng.uniform(-1, 0.5), 3)) for _ in range(80)}
+    weighted = [(*p, rng.randrange(1, 4)) for p in sorted(places)]
+    expected = sum(
+        a[2] * b[2] for i, a in enumerate(weighted) for b in weighted[:i] if math.hypot(a[0] - b[0], a[1] - b[1]) < 2
+    )
+    locations = spark.createDataFrame(weighted, "x double, y double, w long")
+    for compared in (4, 100, 4096):
+        for options in ({}, {"broadcast_rows": 0, "rows_per_task": 20}):
+            assert closeness.count_pairs(locations, radius=2.0, compared=compared, **options).first().close_pairs == expected
+
+
 def test_places_are_sent_to_few_blocks(spark):
     places = spark.range(4096).selectExpr("double(id % 64) AS x", "double(id div 64) AS y", "id % 64 - 32 AS cx", "id div 64 - 32 AS cy")
     sent = {}
