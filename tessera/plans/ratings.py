audit_reconstruction: move each rating once, to its movie

Symptom: auditing the rebuilds shuffled about three and a half times as much as it read.
Evidence: distinct rows were spread by all their columns, then copied once per distinct count and moved again to be counted by movie.
Fix: rows go straight to their movie's partition, and users and ratings are counted there. Movies with more than 250,000 ratings are dealt to several partitions by user. The number of partitions follows the number of rows.
Effect: at 1 GB of input CPU 325 -> 281 s, shuffle 0.97 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.28 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 772 -> 235 MB; at 6 GB of input CPU 1163 -> 896 s, shuffle 5.33 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.66 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 1376 -> 436 MB; with hot keys, at 1 GB of input CPU 410 -> 258 s, shuffle 0.78 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -8,6 +8,7 @@ studied: B1 (overlapping rating ranges), B2 (two column groups joined on
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tessera.sources.readers import read_rating_text
 from tessera.sources.writers import read_snapshot, store_named, write_table
 
 COLS = list(rt.RATING_COLS)
+#: Rows that a task of the reconstruction audit groups, in several ways at once.
+AUDITED_ROWS_PER_TASK = 250_000
 
 # The five lookups of the study: (name, equality filters, strict lower bounds).
 LOOKUPS = {
@@ -228,10 +231,9 @@ def rating_fragment_sizes(spark: SparkSession, folder: str) -> DataFrame:
 # membership test reads only the row's own rating, and every column group of
 # B2 either keeps the rating or has no row range, so whether a row (or its
 # projection) is held is a row-local expression.  Each audit is then one
-# scan and at most a couple of map-side-combined aggregations, instead of
-# materialising fragments and joining them back to the source.  Audits of
-# fragments as stored use the fragment DataFrames instead
-# (:func:`audit_fragment_store`).
+# or two scans and a few aggregations, instead of materialising fragments and
+# joining them back to the source.  Audits of fragments as stored use the
+# fragment DataFrames instead (:func:`audit_fragment_store`).
 
 
 def _hits(predicates: list[Column]) -> Column:
@@ -296,25 +298,59 @@ def audit_disjointness_of(df: DataFrame) -> DataFrame:
     return horizontal.unionByName(b2)
 
 
-def audit_reconstruction_of(df: DataFrame) -> DataFrame:
+def _by_movie(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """``rows`` with the rows of a movie in one partition, and with a column ``_share``, the same in all of them.
+
+    Only a movie with more than ``rows_per_task`` rows is dealt to several
+    partitions: its users then have different shares.
+    """
+    counts = materialize(rows.groupBy("movieid").count())
+    tasks = max(1, math.ceil((counts.agg(F.sum("count")).first()[0] or 0) / rows_per_task))
+    crowded = counts.where(F.col("count") > rows_per_task).select(
+        F.col("movieid").alias("_movie"), F.ceil(F.col("count") / rows_per_task).alias("_shares")
+    )
+    if crowded.isEmpty():
+        return rows.withColumn("_share", F.lit(0)).repartition(tasks, "movieid")
+    # A table has fewer crowded movies than tasks, so their list stays small.
+    dealt = rows.join(F.broadcast(crowded), F.col("movieid").eqNullSafe(F.col("_movie")), "left")
+    share = F.coalesce(F.pmod(F.xxhash64("userid"), F.col("_shares")), F.lit(0))
+    return dealt.select(*rows.columns, share.alias("_share")).repartition(tasks, "movieid", "_share")
+
+
+def audit_reconstruction_of(df: DataFrame, *, rows_per_task: int = AUDITED_ROWS_PER_TASK) -> DataFrame:
     """``(scheme, missing_rows, spurious_rows, reconstructs)`` for B1, B2 and B3.
 
-    Works on the distinct rows (one shuffle, combined map-side).  A union
-    rebuild holds exactly the distinct rows some fragment holds, so it
-    invents nothing.  The B2 rebuild joins (userid, movieid) to (movieid,
-    rating) on movieid: it has ``sum over movies of a * b`` rows, with ``a``
-    the movie's distinct users and ``b`` its distinct held ratings, and a
-    held distinct row is always among them.
+    Works on the distinct rows.  A union rebuild holds exactly the distinct
+    rows some fragment holds, so it invents nothing.  The B2 rebuild joins
+    (userid, movieid) to (movieid, rating) on movieid: it has ``sum over
+    movies of a * b`` rows, with ``a`` the movie's distinct users and ``b``
+    its distinct held ratings, and a held distinct row is always among them.
+
+    Rows are moved once, to their movie's partition (:func:`_by_movie`).  There
+    each distinct row counts once for its user and once for its rating.
     """
-    rows = df.select(*COLS).groupBy(*COLS).agg(F.lit(1).alias("_one"))
-    held = _b2_value_held()
-    per_movie = rows.groupBy("movieid").agg(
-        F.count(F.when(_horizontal_hits(frag.B1) == 0, 1)).alias("B1"),
-        F.count(F.when(_horizontal_hits(frag.B3) == 0, 1)).alias("B3"),
-        F.count(F.when(~F.coalesce(held, F.lit(False)), 1)).alias("B2"),
-        F.count(F.when(held, 1)).alias("_held"),
-        F.count_distinct(F.struct("userid")).alias("_a"),
-        F.count_distinct(F.when(held, F.struct("rating"))).alias("_b"),
+    rows = _by_movie(df.select(*COLS), rows_per_task).distinct()
+    halves = F.array(
+        F.struct("userid", F.lit(None).alias("rating"), F.lit(False).alias("_rated")),
+        F.struct(F.lit(None).alias("userid"), "rating", F.lit(True).alias("_rated")),
+    )
+    found = (
+        rows.select("movieid", "_share", F.inline(halves))
+        .groupBy("movieid", "_share", "userid", "rating", "_rated").agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("movieid", "rating", "_rated").agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_users"))
+    )
+
+    def rows_where(cond: Column) -> Column:
+        return F.sum(F.when(F.col("_rated") & cond, F.col("_rows")).otherwise(0))
+
+    held = F.coalesce(_b2_value_held(), F.lit(False))
+    per_movie = found.groupBy("movieid").agg(
+        rows_where(_horizontal_hits(frag.B1) == 0).alias("B1"),
+        rows_where(_horizontal_hits(frag.B3) == 0).alias("B3"),
+        rows_where(~held).alias("B2"),
+        rows_where(held).alias("_held"),
+        F.sum(F.when(~F.col("_rated"), F.col("_users"))).alias("_a"),
+        F.count(F.when(F.col("_rated") & held, 1)).alias("_b"),
     )
     both = per_movie.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("B1", "B3", "B2", "_held")],

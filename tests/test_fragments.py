@@ -161,3 +161,26 @@ def test_scheme_audits_equal_the_general_audits(spark, rows):
     rebuilt = {r.scheme: (r.missing_rows, r.spurious_rows) for r in plans.audit_reconstruction_of(df).collect()}
     got = {s: (complete[s], disjoint[s], rebuilt[s]) for s in ("B1", "B2", "B3")}
     assert got == _general_audits(df)
+
+
+def test_reconstruction_audit_of_crowded_movies_equals_the_general_one(spark):
+    values = [None, float("nan"), 0.5, 2.75, 3.0, 4.5]
+    rows = [(u % 9, u % 2, values[u % 5]) for u in range(60)] + [(u, 7, values[u]) for u in range(6)] * 2
+    df = _df(spark, [*rows, (None, 7, 3.0), (None, 7, None), (3, 8, 2.0)])
+    expected = {scheme: found[2] for scheme, found in _general_audits(df).items()}
+    for rows_per_task in (1, 10, 1000):
+        audit = plans.audit_reconstruction_of(df, rows_per_task=rows_per_task).collect()
+        assert {r.scheme: (r.missing_rows, r.spurious_rows) for r in audit} == expected
+
+
+def test_reconstruction_audit_keeps_rows_without_a_movie(spark):
+    rows = [(1, None, 2.0), (2, None, 4.0), (2, None, None), (1, 5, 3.0)]
+    for rows_per_task in (1, 1000):
+        audit = plans.audit_reconstruction_of(_df(spark, rows), rows_per_task=rows_per_task).where("scheme = 'B1'")
+        assert [tuple(r) for r in audit.collect()] == [("B1", 1, 0, False)]
+
+
+def test_reconstruction_audit_moves_rows_once(spark):
+    audit = plans.audit_reconstruction_of(_df(spark, [(1, 1, 2.0), (1, 2, 4.0), (2, 2, 4.0)]), rows_per_task=2)
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
